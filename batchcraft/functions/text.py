@@ -25,7 +25,8 @@ ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&am
 
 def nfc(col: Column) -> Column:
     """Unicode NFC normalization, evaluated in the JVM by ICU's canonical composer."""
-    return F.call_function("java_method", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), col, F.lit(False))
+    composed = F.call_function("java_method", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), col, F.lit(False))
+    return F.when(col.isNotNull(), composed)
 
 
 def strip_markup(col: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from batchcraft.functions.cleaning import country_or_unknown
 from batchcraft.functions.access_log import is_crawler_agent, parse_line, url_path
 from batchcraft.functions.text import normalize_text, tokenize
 from batchcraft.operators.ranking import top_k
@@ -272,11 +273,6 @@ def question_views(reqs: DataFrame, posts: DataFrame) -> DataFrame:
     return views.join(questions, "post_id").select("post_id", "title", "tags", "views", "viewers", "crawler_views")
 
 
-def account_country(country: Column) -> Column:
-    c = F.upper(F.trim(country))
-    return F.when(c.isNull() | (c == ""), F.lit("UNKNOWN")).otherwise(c)
-
-
 def logged_in_activity_by_country(reqs: DataFrame, accounts: DataFrame) -> DataFrame:
     # Pre-aggregate to one row per (user, month) before the join with the accounts.
     per_user = (
@@ -286,7 +282,7 @@ def logged_in_activity_by_country(reqs: DataFrame, accounts: DataFrame) -> DataF
     )
     acc = accounts.select("user_name", "country").withColumn("_matched", F.lit(True))
     joined = per_user.join(acc, "user_name", "left")
-    country = F.when(F.col("_matched").isNull(), F.lit("UNMATCHED")).otherwise(account_country(F.col("country")))
+    country = F.when(F.col("_matched").isNull(), F.lit("UNMATCHED")).otherwise(country_or_unknown(F.col("country")))
     return (
         joined.groupBy(country.alias("country"), "month")
         .agg(F.sum("hits").cast("bigint").alias("hits"), F.count_distinct("user_name").alias("users"))
