@@ -9,13 +9,13 @@ so each line is scanned once instead of once per field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 _IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
-_IPV6 = r"[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?:" + _IPV4[:-0 or None] + r")?"
+_IPV6 = r"[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?:" + _IPV4 + r")?"
 # A quoted field, written as an unrolled loop so that long values do not recurse.
 _QUOTED = r'"([^"\\]*+(?:\\[\s\S][^"\\]*+)*+)"'
 
@@ -51,10 +51,10 @@ def _unquote(value: Column) -> Column:
     return F.when(value != "-", F.regexp_replace(value, r'\\(["\\])', "$1"))
 
 
-def parse_line(line: Column) -> Column:
-    """struct of typed request fields; `valid` is false for lines that do not match the
-    format or whose date and time do not exist on the calendar."""
-    g = _groups(line)
+def parse_fields(g: Column) -> Column:
+    """struct of typed request fields from the array of pattern groups `g` (null when the
+    line does not match); `valid` is false for lines that do not match the format or
+    whose date and time do not exist on the calendar."""
 
     def f(name: str) -> Column:
         return g[FIELDS.index(name)]
@@ -86,6 +86,18 @@ def parse_line(line: Column) -> Column:
     )
 
 
+def parse_line(line: Column) -> Column:
+    """Typed request fields of one line, as a struct (see `parse_fields`)."""
+    return parse_fields(_groups(line))
+
+
+def with_parsed(df: DataFrame, line: str = "line", out: str = "p") -> DataFrame:
+    """Add the parsed struct `out` of column `line`. The line is matched once into a
+    column of groups first, so the fields read that column instead of repeating the
+    match, and the generated code stays small."""
+    return df.withColumn("_groups", _groups(F.col(line))).withColumn(out, parse_fields(F.col("_groups"))).drop("_groups")
+
+
 def url_path(target: Column) -> Column:
     """The part of a request target before its first '?', as written."""
     return F.substring_index(target, "?", 1)

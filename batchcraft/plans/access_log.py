@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchcraft.functions.cleaning import country_or_unknown
-from batchcraft.functions.access_log import is_crawler_agent, parse_line, url_path
+from batchcraft.functions.access_log import is_crawler_agent, url_path, with_parsed
 from batchcraft.functions.text import normalize_text, tokenize
 from batchcraft.operators.ranking import top_k
 from batchcraft.operators.sessions import sessionize
@@ -43,7 +43,7 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
 
 def parsed_lines(raw: DataFrame) -> DataFrame:
     """Distinct lines with a `p` struct of parsed fields (p.valid tells whether the line is valid)."""
-    return distinct_lines(raw).withColumn("p", parse_line(F.col("line")))
+    return with_parsed(distinct_lines(raw))
 
 
 def requests(raw: DataFrame) -> DataFrame:
