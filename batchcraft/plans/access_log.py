@@ -9,6 +9,8 @@ cost one partial row per task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -439,6 +441,67 @@ def client_behavior_outliers(reqs: DataFrame, min_hits: int = 20) -> DataFrame:
     )
 
 
+class RequestTable:
+    """The request table fed by daily runs: rows partitioned by event_date under
+    `root`/requests and invalid lines under `root`/quarantine/received_date=<day>.
+
+    A run adds the valid lines of its received days whose (file_name, byte_offset) the
+    table lacks and rewrites the quarantine of those days, so repeating a run adds
+    nothing and rewrites the same quarantine: reruns after a failure are safe."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.path = f"{self.root}/requests"
+
+    def _existing(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except Exception:
+            return None
+
+    def add_received(self, raw: DataFrame, first_day, last_day) -> list:
+        """Add the lines received from `first_day` to `last_day` (inclusive); returns the
+        event dates of the valid lines received in that range."""
+        day = F.to_date("received_at")
+        lines = parsed_lines(raw.filter((day >= F.lit(first_day)) & (day <= F.lit(last_day))))
+        valid = lines.filter(F.col("p.valid")).select(
+            "file_name", "byte_offset", "received_at", *[F.col(f"p.{c}").alias(c) for c in _PARSED]
+        ).withColumn("event_date", F.to_date("event_time")).select(*REQUEST_COLUMNS).persist()
+        invalid = lines.filter(~F.col("p.valid")).select(
+            "file_name", "byte_offset", "line", F.to_date("received_at").alias("received_date")
+        )
+        (
+            invalid.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("received_date")
+            .parquet(f"{self.root}/quarantine")
+        )
+        existing = self._existing()
+        new = valid
+        if existing is not None:
+            files = valid.select("file_name").distinct()
+            known = existing.select("file_name", "byte_offset").join(files, "file_name", "left_semi")
+            new = valid.join(known, ["file_name", "byte_offset"], "left_anti")
+        new.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(self.path)
+        dates = [r[0] for r in valid.select("event_date").distinct().collect()]
+        valid.unpersist()
+        return dates
+
+    def status_counts(self, dates: list) -> DataFrame:
+        table = self.spark.read.parquet(self.path)
+        return status_counts_daily(table.filter(F.col("event_date").isin(dates)))
+
+
+def daily_log_batch(spark: SparkSession, raw: DataFrame, root: str, run_date) -> DataFrame:
+    """The scheduled daily run for `run_date`: add that day's received lines to the
+    request table under `root` and return (event_date, status, hits, bytes) over the
+    whole table for every event date of a valid line received that day."""
+    table = RequestTable(spark, root)
+    dates = table.add_received(raw, run_date, run_date)
+    return table.status_counts(dates)
+
+
 # Job functions of (spark, tables_dir).
 
 
@@ -516,3 +579,15 @@ def page_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_behavior_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return client_behavior_outliers(load_requests(spark, tables_dir))
+
+
+def daily_log_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily batch for the last received day on a table that already holds every
+    earlier received day (added in one backfill run, as the daily runs before it would)."""
+    raw = read_table(spark, tables_dir, "access_log")
+    days = raw.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
+    root = output_dir(spark, "daily_log_batch")
+    table = RequestTable(spark, root)
+    if days[0] < days[1]:
+        table.add_received(raw, days[0], days[1] - dt.timedelta(days=1))
+    return daily_log_batch(spark, raw, root, days[1])

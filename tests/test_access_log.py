@@ -207,3 +207,19 @@ def test_log_file_gaps_small_buckets(spark, odd):
     a = A.log_file_gaps(raw)
     b = A.log_file_gaps(raw, bucket_bytes=500)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_daily_runs_are_rerunnable_and_add_up(spark, sf001, tmp_path):
+    import datetime as dt
+
+    raw = read_table(spark, sf001, "access_log")
+    days = sorted(r[0] for r in raw.select(F.to_date("received_at")).distinct().collect())
+    root = str(tmp_path / "daily")
+    A.RequestTable(spark, root).add_received(raw, days[0], days[-3] - dt.timedelta(days=1))
+    for day in days[-3:]:
+        first = sorted(A.daily_log_batch(spark, raw, root, day).collect())
+        again = sorted(A.daily_log_batch(spark, raw, root, day).collect())
+        assert first == again
+    table = spark.read.parquet(f"{root}/requests").select(*A.REQUEST_COLUMNS)
+    ref = A.requests(raw)
+    assert table.exceptAll(ref).count() == 0 and ref.exceptAll(table).count() == 0
