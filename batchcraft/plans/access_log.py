@@ -581,6 +581,10 @@ def client_behavior_outliers_job(spark: SparkSession, tables_dir: str) -> DataFr
     return client_behavior_outliers(load_requests(spark, tables_dir))
 
 
+def monthly_visitors_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_visitors_approx(daily_visitor_sketches(load_requests(spark, tables_dir)))
+
+
 def daily_log_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily batch for the last received day on a table that already holds every
     earlier received day (added in one backfill run, as the daily runs before it would)."""

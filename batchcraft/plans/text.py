@@ -200,6 +200,10 @@ def inverted_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inverted_index(distinct_posts(spark, tables_dir))
 
 
+def inverted_index_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inverted_index_postings(distinct_posts(spark, tables_dir))
+
+
 def tf_idf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tf_idf(distinct_posts(spark, tables_dir))
 
