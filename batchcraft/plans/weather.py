@@ -209,18 +209,18 @@ def temperature_trend(raw: DataFrame, min_years: int = 5) -> DataFrame:
     )
 
 
-def monthly_profiles(raw: DataFrame) -> DataFrame:
-    """(station_id, profile): mean valid temperature per calendar month, all years together,
-    for stations with readings in all twelve months."""
+def monthly_profiles(raw: DataFrame, min_months: int = 8) -> DataFrame:
+    """(station_id, profile): mean valid temperature per calendar month, all years
+    together, for stations with readings in at least `min_months` months; a month
+    without readings takes the mean of the station's other months."""
     per_month = readings(raw).groupBy("station_id", F.month("observed_at").alias("month")).agg(
         F.avg("air_temp_c").alias("t")
     )
-    return (
-        per_month.groupBy("station_id")
-        .agg(F.sort_array(F.collect_list(F.struct("month", "t"))).alias("m"))
-        .filter(F.size("m") == 12)
-        .select("station_id", F.transform("m", lambda s: s["t"]).alias("profile"))
+    grouped = per_month.groupBy("station_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "t"))).alias("m"), F.avg("t").alias("fill")
     )
+    profile = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda mo: F.coalesce(F.try_element_at("m", mo), F.col("fill")))
+    return grouped.filter(F.size("m") >= min_months).select("station_id", profile.alias("profile"))
 
 
 def station_climate_clusters(raw: DataFrame, stations: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
@@ -229,19 +229,30 @@ def station_climate_clusters(raw: DataFrame, stations: DataFrame, k: int = 6, se
     Features are the monthly means (level and seasonal shape together), so clusters
     separate warm from cold climates and strong from weak seasons. Returns one row per
     clustered station with its cluster, distance to the cluster centre, annual mean
-    and seasonal range (warmest minus coldest month).
+    and seasonal range (warmest minus coldest month). With fewer stations than k, every
+    station is its own cluster.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    profiles = monthly_profiles(raw).withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles)
-    centers = model.clusterCenters()
     spark = raw.sparkSession
+    profiles = monthly_profiles(raw).withColumn("features", array_to_vector("profile")).persist()
+    n = profiles.count()
+    out_schema = (
+        "station_id string, station_name string, country string, cluster int, distance double, "
+        "annual_mean_c double, seasonal_range_c double"
+    )
+    if n == 0:
+        return spark.createDataFrame([], out_schema)
+    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles)
+    centers = model.clusterCenters()
     centre_df = spark.createDataFrame(
         [(i, [float(v) for v in c]) for i, c in enumerate(centers)], "cluster int, centre array<double>"
     )
-    assigned = model.transform(profiles).join(F.broadcast(centre_df), "cluster")
+    # One row per cluster centre (at most k).
+    assigned = model.transform(profiles).withColumn("cluster", F.col("cluster").cast("int")).join(
+        F.broadcast(centre_df), "cluster"
+    )
     dist = F.sqrt(
         F.aggregate(
             F.zip_with("profile", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v
@@ -252,7 +263,7 @@ def station_climate_clusters(raw: DataFrame, stations: DataFrame, k: int = 6, se
         "station_id",
         "station_name",
         "country",
-        F.col("cluster").cast("int").alias("cluster"),
+        "cluster",
         dist.alias("distance"),
         (F.aggregate("profile", F.lit(0.0), lambda acc, v: acc + v) / 12).alias("annual_mean_c"),
         (F.array_max("profile") - F.array_min("profile")).alias("seasonal_range_c"),
