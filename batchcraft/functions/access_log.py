@@ -31,19 +31,31 @@ FIELDS = [
     "off_sign", "off_h", "off_m", "request", "status", "size", "referer", "agent", "duration",
 ]
 _SEP = "\u0000"
+# Lines are matched after escaping the separator, so a separator inside a field can
+# never split it: U+0001 becomes U+0001 U+0002 and U+0000 becomes U+0001 U+0003. Both
+# characters stay non-blank and non-quote, so the escaped line matches the pattern
+# exactly when the original does.
+_ESC = [("\u0001", "\u0001\u0002"), ("\u0000", "\u0001\u0003")]
+
+
+def _escape(line: Column) -> Column:
+    for raw, esc in _ESC:
+        line = F.replace(line, F.lit(raw), F.lit(esc))
+    return line
+
+
+def _unescape(value: Column) -> Column:
+    for raw, esc in reversed(_ESC):
+        value = F.replace(value, F.lit(esc), F.lit(raw))
+    return value
 
 
 def _groups(line: Column) -> Column:
-    """array<string> of the pattern's groups, or null when the line does not match."""
+    """array<string> of the pattern's groups (still escaped), or null when the line does
+    not match."""
     template = _SEP.join(f"${i}" for i in range(1, len(FIELDS) + 1)) + _SEP
-    spliced = F.regexp_replace(line, F.lit(LINE_PATTERN), F.lit(template))
-    fast = F.when(F.contains(spliced, F.lit(_SEP)), F.split(spliced, F.lit(_SEP)))
-    # A line that already holds the separator character is matched group by group.
-    slow = F.when(
-        line.rlike(LINE_PATTERN),
-        F.array(*[F.regexp_extract(line, LINE_PATTERN, i) for i in range(1, len(FIELDS) + 1)]),
-    )
-    return F.when(F.contains(line, F.lit(_SEP)), slow).otherwise(fast)
+    spliced = F.regexp_replace(_escape(line), F.lit(LINE_PATTERN), F.lit(template))
+    return F.when(F.contains(spliced, F.lit(_SEP)), F.split(spliced, F.lit(_SEP)))
 
 
 def _unquote(value: Column) -> Column:
@@ -57,7 +69,7 @@ def parse_fields(g: Column) -> Column:
     whose date and time do not exist on the calendar."""
 
     def f(name: str) -> Column:
-        return g[FIELDS.index(name)]
+        return _unescape(g[FIELDS.index(name)])
 
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), f("mon")).cast("int")
     local = F.try_make_timestamp_ntz(

@@ -223,3 +223,19 @@ def test_daily_runs_are_rerunnable_and_add_up(spark, sf001, tmp_path):
     table = spark.read.parquet(f"{root}/requests").select(*A.REQUEST_COLUMNS)
     ref = A.requests(raw)
     assert table.exceptAll(ref).count() == 0 and ref.exceptAll(table).count() == 0
+
+
+def test_separator_characters_inside_fields(spark):
+    # Made-up lines with control characters inside quoted fields and the user field.
+    lines = [
+        '10.0.0.1 - a\u0000b [01/Feb/2023:10:00:00 +0000] "GET /x HTTP/1.1" 200 5 "r\u0001\u0000f" "ag\u0001\u0003ent"',
+        '10.0.0.1 - - [01/Feb/2023:10:00:00 +0000] "GET /\u0000 HTTP/1.1" 200 5 "-" "-" 12',
+    ]
+    raw = spark.createDataFrame(
+        [("f", i, None, line) for i, line in enumerate(lines)],
+        "file_name string, byte_offset bigint, received_at timestamp_ntz, line string",
+    )
+    got = {r["byte_offset"]: r for r in A.requests(raw).collect()}
+    assert got[0]["user_name"] == "a\u0000b" and got[0]["referer"] == "r\u0001\u0000f"
+    assert got[0]["agent"] == "ag\u0001\u0003ent"
+    assert got[1]["target"] == "/\u0000" and got[1]["duration_us"] == 12
