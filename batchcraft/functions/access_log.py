@@ -107,7 +107,10 @@ def with_parsed(df: DataFrame, line: str = "line", out: str = "p") -> DataFrame:
     """Add the parsed struct `out` of column `line`. The line is matched once into a
     column of groups first, so the fields read that column instead of repeating the
     match, and the generated code stays small."""
-    return df.withColumn("_groups", _groups(F.col(line))).withColumn(out, parse_fields(F.col("_groups"))).drop("_groups")
+    # The groups come out of a generator so that a filter on the parsed fields is not
+    # pushed below it, which would evaluate the match twice.
+    grouped = df.select("*", F.explode(F.array(_groups(F.col(line)))).alias("_groups"))
+    return grouped.withColumn(out, parse_fields(F.col("_groups"))).drop("_groups")
 
 
 def url_path(target: Column) -> Column:

@@ -36,10 +36,16 @@ SITE_HOST = "www.askloft.example"
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per (file_name, byte_offset): the earliest delivery's line and received_at
-    (ties by the smaller line, so the choice does not depend on input order)."""
-    first = F.min(F.struct("received_at", "line"))
-    return raw.groupBy("file_name", "byte_offset").agg(first.alias("d")).select(
-        "file_name", "byte_offset", F.col("d.received_at").alias("received_at"), F.col("d.line").alias("line")
+    (ties by the smaller line, so the choice does not depend on input order).
+
+    Almost every position is delivered once, so a partial aggregation before the
+    shuffle would sort whole lines without reducing them; a window over the shuffled
+    positions keeps the first delivery instead, sorting once, after the shuffle."""
+    w = Window.partitionBy("file_name", "byte_offset").orderBy("received_at", "line")
+    return (
+        raw.withColumn("_n", F.row_number().over(w))
+        .filter(F.col("_n") == 1)
+        .select("file_name", "byte_offset", "received_at", "line")
     )
 
 
