@@ -29,36 +29,42 @@ def pagerank(
 ) -> DataFrame:
     """(node, rank) with rank(v) = (1-d)/N + d * (sum of rank(u)/outdeg(u) over u->v
     + dangling rank / N). Duplicate edges count once. Stops when no rank moves more than
-    `tol` or after `max_rounds` rounds."""
+    `tol` or after `max_rounds` rounds. Each round is one job: the new ranks are built
+    from the edges and the old ranks, and one aggregation over old and new gives both
+    the largest change and the next round's dangling mass."""
     e = edges.select("src", "dst").distinct()
+    outdeg = e.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
+    nodes = nodes.join(outdeg, "node", "left").select("node", F.col("deg").isNull().alias("dangling"))
     nodes = _persist(nodes, 0)
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
-    outdeg = e.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     # Each edge carries its source's out-degree so a round is one join with the ranks.
     weighted = _persist(e.join(outdeg.withColumnRenamed("node", "src"), "src"), 0)
-    dangling_nodes = _persist(nodes.join(outdeg, "node", "left_anti"), 0)
     ranks = _persist(nodes.withColumn("rank", F.lit(1.0 / n)), 0)
+    dangling = nodes.filter("dangling").count() / n
     for round_no in range(1, max_rounds + 1):
-        dangling = dangling_nodes.join(ranks, "node").agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (
-            weighted.join(ranks.withColumnRenamed("node", "src"), "src")
+            weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") / F.col("deg")).alias("c"))
         )
         new = nodes.join(contrib, "node", "left").select(
-            "node", (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
+            "node", "dangling", (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
         )
         new = _persist(new, round_no)
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        stats = new.join(ranks.select("node", F.col("rank").alias("old")), "node").agg(
+            F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling"),
+        ).first()
         ranks.unpersist()
         ranks = new
-        if delta is None or delta <= tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is None or stats["delta"] <= tol:
             break
-    return ranks
+    return ranks.select("node", "rank")
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:

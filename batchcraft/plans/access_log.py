@@ -340,8 +340,7 @@ def log_file_gaps(raw: DataFrame, bucket_bytes: int = 1 << 26) -> DataFrame:
     consecutive lines. Consecutive pairs are found per (file, offset bucket) and the
     buckets are chained through one summary row each, so a very large file is still
     checked by many tasks."""
-    lines = raw.groupBy("file_name", "byte_offset").agg(F.first("line").alias("line"))
-    lines = lines.select(
+    lines = distinct_lines(raw).select(
         "file_name", "byte_offset", (F.col("byte_offset") + F.octet_length("line") + 1).alias("end"),
         F.floor(F.col("byte_offset") / bucket_bytes).alias("bucket"),
     )

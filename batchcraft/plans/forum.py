@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from batchcraft.functions.cleaning import strip_ws
 from batchcraft.functions.text import tag_list, tag_set
 from batchcraft.operators.bloom import bloom_semi_join
+from batchcraft.operators.dedup import first_per_key
 from batchcraft.operators.ordering import sorted_checkpoint, with_position
 from batchcraft.operators.quantiles import exact_median
 from batchcraft.operators.ranking import top_k
 from batchcraft.session import output_dir
-from batchcraft.sources.tables import SCHEMAS, distinct_posts, read_table
+from batchcraft.sources.tables import SCHEMAS, distinct_posts, question_posts, read_table
 
 EXPORT_COLUMNS = [
     "post_id", "post_type", "parent_id", "accepted_answer_id", "owner_id", "created_at", "last_activity_at", "score",
@@ -67,7 +68,7 @@ def ingest_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def forum_posts_ingest(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
-    accepted, rejected = ingest_posts(raw.dropDuplicates(["post_id"]))
+    accepted, rejected = ingest_posts(first_per_key(raw, ["post_id"]))
     (
         accepted.repartition("created_month")
         .write.mode("overwrite")
@@ -319,11 +320,11 @@ def forum_posts_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tag_counts(distinct_posts(spark, tables_dir))
+    return tag_counts(question_posts(spark, tables_dir))
 
 
 def frequent_tag_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return frequent_tag_sets(distinct_posts(spark, tables_dir))
+    return frequent_tag_sets(question_posts(spark, tables_dir))
 
 
 def user_post_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,7 +348,7 @@ def question_threads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def posts_by_tag_folders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts_by_tag_folders(spark, distinct_posts(spark, tables_dir), output_dir(spark, "posts_by_tag"))
+    return posts_by_tag_folders(spark, question_posts(spark, tables_dir), output_dir(spark, "posts_by_tag"))
 
 
 def reputation_bloom_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,7 +364,7 @@ def orphan_references_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_tag_question_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared_tag_question_pairs(distinct_posts(spark, tables_dir))
+    return shared_tag_question_pairs(question_posts(spark, tables_dir))
 
 
 def posts_total_order_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:

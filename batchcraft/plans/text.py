@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from batchcraft.functions.text import adjacent_pairs, post_text, post_tokens, tag_set, tokenize
 from batchcraft.operators.ranking import top_k_per_group
-from batchcraft.sources.tables import distinct_posts
+from batchcraft.sources.tables import distinct_posts, question_posts
 
 # Default grep pattern: a maximal run of ASCII letters holding one of three stems.
 DEFAULT_GREP_PATTERN = r"[a-z]*(?:join|sort|merg)[a-z]*"
@@ -217,7 +217,7 @@ def term_cooccurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_terms_per_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_terms_per_tag(distinct_posts(spark, tables_dir))
+    return top_terms_per_tag(question_posts(spark, tables_dir))
 
 
 def word_length_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:

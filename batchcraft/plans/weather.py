@@ -18,6 +18,7 @@ from batchcraft.functions.weather import (
     is_well_formed,
     parse_observation,
 )
+from batchcraft.operators.dedup import first_per_key
 from batchcraft.session import output_dir
 from batchcraft.sources.tables import read_table
 
@@ -30,7 +31,7 @@ OBSERVATION_COLUMNS = [
 
 def distinct_records(raw: DataFrame) -> DataFrame:
     """Rows with equal (source_file, line_no) are repeated deliveries of one line."""
-    return raw.dropDuplicates(["source_file", "line_no"])
+    return first_per_key(raw, ["source_file", "line_no"])
 
 
 def observations(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SCHEMAS = {
     "access_log": "file_name string, byte_offset bigint, received_at timestamp_ntz, line string",
@@ -46,6 +46,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """forum_posts with export copies removed: rows with equal post_id are copies."""
-    return read_table(spark, tables_dir, "forum_posts").dropDuplicates(["post_id"])
+def distinct_posts(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    """forum_posts with export copies removed: rows with equal post_id are copies.
+
+    Copies are equal rows, so a row filter `where` gives the same result before or
+    after de-duplication; applied before, it reaches the Parquet scan and fewer rows
+    are shuffled."""
+    from batchcraft.operators.dedup import first_per_key
+
+    posts = read_table(spark, tables_dir, "forum_posts")
+    if where is not None:
+        posts = posts.filter(where)
+    return first_per_key(posts, ["post_id"])
+
+
+def question_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct forum posts of type question."""
+    from pyspark.sql import functions as F
+
+    return distinct_posts(spark, tables_dir, F.col("post_type") == "question")

@@ -137,18 +137,18 @@ class WindowJob(LogStreamJob):
     Each batch writes its partial counts per event-time slot (and per key, for keyed
     jobs). Windows whose end plus the lateness allowance falls in (previous progress,
     current progress] became final in this batch; their slots are read back (pruned
-    to that time range by the slot_date partitions), summed and emitted."""
+    to that time range by the slot_month partitions), summed and emitted."""
 
     slot = dt.timedelta(minutes=1)
     length = dt.timedelta(minutes=1)
     slide = dt.timedelta(minutes=1)
     lateness = dt.timedelta(minutes=10)
     keys: tuple[str, ...] = ()
-    partial_schema = "slot timestamp_ntz, hits bigint, server_errors bigint, slot_date date"
+    partial_schema = "slot timestamp_ntz, hits bigint, server_errors bigint, slot_month date"
     progress_schema = "max_received timestamp_ntz, late_lines bigint"
 
     def partials(self, counted: DataFrame) -> DataFrame:
-        return counted.groupBy("slot", *self.keys, "slot_date").agg(
+        return counted.groupBy("slot", *self.keys, "slot_month").agg(
             F.count(F.lit(1)).alias("hits"), F.count_if(F.col("status").between(500, 599)).alias("server_errors")
         )
 
@@ -164,8 +164,8 @@ class WindowJob(LogStreamJob):
         late = delay > _us(self.lateness)
         valid = parsed.filter("valid")
         counted = self.on_time(valid.filter(~late)).withColumn("slot", _floor_to(F.col("event_time"), self.slot))
-        self.out.write("partials", self.partials(counted.withColumn("slot_date", F.to_date("slot"))), batch_id,
-                       ("slot_date",))
+        month = F.trunc(F.to_date("slot"), "month")
+        self.out.write("partials", self.partials(counted.withColumn("slot_month", month)), batch_id, ("slot_month",))
         stats = parsed.agg(
             F.max("received_at").alias("max_received"), F.count_if(F.col("valid") & late).alias("late_lines")
         ).first()
@@ -188,9 +188,10 @@ class WindowJob(LogStreamJob):
         hi = cur - wait if not end_of_input else None
         parts = self.out.read("partials", self.partial_schema, before=batch_id + 1)
         if lo is not None:
-            parts = parts.filter((F.col("slot_date") >= F.lit((lo - self.length).date())) & (F.col("slot") > F.lit(lo - self.length)))
+            first_month = (lo - self.length).date().replace(day=1)
+            parts = parts.filter((F.col("slot_month") >= F.lit(first_month)) & (F.col("slot") > F.lit(lo - self.length)))
         if hi is not None:
-            parts = parts.filter((F.col("slot_date") <= F.lit((hi + self.length).date())) & (F.col("slot") < F.lit(hi + self.length)))
+            parts = parts.filter((F.col("slot_month") <= F.lit((hi + self.length).date())) & (F.col("slot") < F.lit(hi + self.length)))
         n_back = int(self.length / self.slide)
         first = _floor_to(F.col("slot"), self.slide)
         starts = F.transform(F.sequence(F.lit(0), F.lit(n_back - 1)),
@@ -258,7 +259,7 @@ class TopPathsSlidingJob(WindowJob):
     slide = dt.timedelta(minutes=15)
     keys = ("path",)
     k = 5
-    partial_schema = "slot timestamp_ntz, path string, hits bigint, server_errors bigint, slot_date date"
+    partial_schema = "slot timestamp_ntz, path string, hits bigint, server_errors bigint, slot_month date"
     result_schema = "window_start timestamp_ntz, rank int, path string, hits bigint"
 
     def on_time(self, valid: DataFrame) -> DataFrame:
