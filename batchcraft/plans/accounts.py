@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchcraft.functions.cleaning import country_or_unknown, normalized_country, normalized_email, null_if_empty, strip_ws
 from batchcraft.functions.text import nfc
+from batchcraft.operators.ordering import sorted_checkpoint, with_position
 from batchcraft.session import output_dir
 from batchcraft.sources.tables import read_table
 
@@ -88,27 +89,34 @@ def account_change_counts(updates: DataFrame) -> DataFrame:
 def merge_changes(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     """Current accounts after applying the change feed to the snapshot.
 
-    Per account, only the last change (by change_seq) decides presence and values; the
-    latest change that made an absent account present sets created_at and clears the
-    birth year. Both are found with aggregations (max_by over change_seq) after one
-    window that looks at each change's predecessor.
-    """
+    Per account, the last change (by change_seq) decides presence and values. An account
+    was made present by a change (which sets created_at and clears the birth year) when
+    an insert or update follows a delete, or opens the feed of an account missing from
+    the snapshot; the latest such change is the first insert or update after the last
+    delete. Everything is found with partial aggregations and one join of the changes
+    with a per-account summary, so an account with a very large share of the feed is
+    still processed by many tasks (the join's skewed key is split by AQE)."""
     changes = distinct_changes(updates)
     in_snapshot = snapshot.select("account_id", F.lit(True).alias("_in_snap"))
-    w = Window.partitionBy("account_id").orderBy("change_seq")
-    ordered = changes.join(in_snapshot, "account_id", "left").withColumn("_prev_op", F.lag("op").over(w))
-    was_absent = F.when(F.col("_prev_op").isNull(), F.col("_in_snap").isNull()).otherwise(F.col("_prev_op") == "D")
-    ordered = ordered.withColumn("_revives", F.col("op").isin("I", "U") & was_absent)
-    last = ordered.groupBy("account_id").agg(
+    summary = changes.groupBy("account_id").agg(
         F.max_by(F.struct("op", "changed_at", *VALUE_COLUMNS), "change_seq").alias("last"),
-        F.max_by(F.when(F.col("_revives"), F.col("changed_at")), F.when(F.col("_revives"), F.col("change_seq"))).alias(
-            "_revived_at"
-        ),
-        F.max(F.col("_revives").cast("int")).alias("_revived"),
+        F.max(F.when(F.col("op") == "D", F.col("change_seq"))).alias("_last_delete"),
+    )
+    upserts = changes.filter(F.col("op").isin("I", "U")).join(summary.select("account_id", "_last_delete"), "account_id")
+    revival = (
+        upserts.filter(F.col("_last_delete").isNull() | (F.col("change_seq") > F.col("_last_delete")))
+        .groupBy("account_id")
+        .agg(F.min_by("changed_at", "change_seq").alias("_first_upsert_at"))
+    )
+    last = summary.join(revival, "account_id", "left").join(in_snapshot, "account_id", "left")
+    # Made present: after a delete, or as the first change of an account not in the snapshot.
+    revived = F.col("_first_upsert_at").isNotNull() & (F.col("_last_delete").isNotNull() | F.col("_in_snap").isNull())
+    last = last.select(
+        "account_id", "last", F.when(revived, F.col("_first_upsert_at")).alias("_revived_at"), revived.alias("_revived")
     )
     joined = snapshot.join(last, "account_id", "full_outer")
     changed = F.col("last").isNotNull()
-    revived = F.coalesce(F.col("_revived"), F.lit(0)) == 1
+    was_revived = F.coalesce(F.col("_revived"), F.lit(False))
 
     def pick(c: str) -> Column:
         return F.when(changed, F.col(f"last.{c}")).otherwise(F.col(c))
@@ -116,10 +124,10 @@ def merge_changes(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.filter(~changed | (F.col("last.op") != "D")).select(
         "account_id",
         *[pick(c).alias(c) for c in ["user_name", "email", "display_name", "country"]],
-        F.when(revived, F.col("_revived_at")).otherwise(F.col("created_at")).alias("created_at"),
+        F.when(was_revived, F.col("_revived_at")).otherwise(F.col("created_at")).alias("created_at"),
         F.when(changed, F.col("last.changed_at")).otherwise(F.col("last_modified_at")).alias("last_modified_at"),
         pick("reputation").alias("reputation"),
-        F.when(revived, F.lit(None).cast("int")).otherwise(F.col("birth_year")).alias("birth_year"),
+        F.when(was_revived, F.lit(None).cast("int")).otherwise(F.col("birth_year")).alias("birth_year"),
     )
 
 
@@ -149,30 +157,48 @@ def account_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     Events per account in change_seq order are the snapshot row (first) and every
     change. Each snapshot row, insert and update opens a version; a version is valid
     until the next event of the account, whatever it is (the next version, or a delete).
-    """
+
+    Events are sorted globally by (account_id, order) with range partitioning and given
+    positions (`with_position`), so an account with very many changes is spread over
+    many tasks: an event's successor is the event at the next position (an equi-join on
+    the position), and version numbers come from running counts of opening events."""
     snap = snapshot.select(
         "account_id",
-        F.lit(None).cast("bigint").alias("change_seq"),
+        F.lit(-1).cast("bigint").alias("_order"),
         F.lit("S").alias("op"),
         F.col("last_modified_at").alias("at"),
         *VALUE_COLUMNS,
     )
     changes = distinct_changes(updates).select(
-        "account_id", "change_seq", "op", F.col("changed_at").alias("at"), *VALUE_COLUMNS
-    )
-    events = snap.unionByName(changes)
-    w = Window.partitionBy("account_id").orderBy(F.col("change_seq").asc_nulls_first())
-    events = events.withColumn("valid_to", F.lead("at").over(w))
-    versions = events.filter(F.col("op") != "D")
-    wv = Window.partitionBy("account_id").orderBy(F.col("change_seq").asc_nulls_first())
-    return versions.select(
-        "account_id",
-        F.row_number().over(wv).cast("int").alias("version"),
-        *VALUE_COLUMNS,
-        F.col("at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        "account_id", F.col("change_seq").alias("_order"), "op", F.col("changed_at").alias("at"), *VALUE_COLUMNS
+    )
+    events = snap.unionByName(changes).withColumn("_opens", (F.col("op") != "D").cast("long"))
+    ranked = with_position(sorted_checkpoint(events, [F.col("account_id"), F.col("_order")]), "_pos")
+    nxt = ranked.select(
+        (F.col("_pos") - 1).alias("_pos"), F.col("account_id").alias("_next_account"), F.col("at").alias("_next_at")
+    )
+    # Version numbers: opening events get positions of their own in one more range-sorted
+    # pass, numbered from the account's first opening event.
+    opens = ranked.filter(F.col("_opens") == 1).select("account_id", "_pos")
+    opens_ranked = with_position(sorted_checkpoint(opens, [F.col("_pos")]), "_open_pos")
+    open_firsts = opens_ranked.groupBy("account_id").agg(F.min("_open_pos").alias("_first_open"))
+    versions = (
+        opens_ranked.join(open_firsts, "account_id")
+        .select("_pos", (F.col("_open_pos") - F.col("_first_open") + 1).cast("int").alias("version"))
+    )
+    out = (
+        ranked.filter(F.col("_opens") == 1)
+        .join(versions, "_pos")
+        .join(nxt, "_pos", "left")
+        .select(
+            "account_id",
+            "version",
+            *VALUE_COLUMNS,
+            F.col("at").alias("valid_from"),
+            F.when(F.col("_next_account") == F.col("account_id"), F.col("_next_at")).alias("valid_to"),
+        )
     )
+    return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
 # Job functions of (spark, tables_dir).
