@@ -130,7 +130,7 @@ def follow_pointers(pointers: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     done = None
     for round_no in range(1, max_rounds + 1):
         stepped = walks.join(p.withColumnRenamed("node", "cur").withColumnRenamed("next", "_next"), "cur", "left")
-        loop = F.array_contains(F.col("seen"), F.col("cur"))
+        loop = F.coalesce(F.array_contains(F.col("seen"), F.col("cur")), F.lit(False))
         finished = stepped.filter(F.col("_next").isNull() | loop).select(
             "node",
             F.when(loop, F.lit(None)).otherwise(F.col("cur")).alias("final"),
