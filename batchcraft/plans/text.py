@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchcraft.functions.text import adjacent_pairs, post_text, post_tokens, tag_set, tokenize
+from batchcraft.functions.text import adjacent_pairs, post_text, post_tokens, tag_set
 from batchcraft.operators.ranking import top_k_per_group
 from batchcraft.sources.tables import distinct_posts, question_posts
 
@@ -233,7 +233,6 @@ def word_length_stddev_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "tokenize",
     "word_count",
     "grep_count",
     "inverted_index",
