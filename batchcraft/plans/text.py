@@ -185,6 +185,60 @@ def word_length_median(posts: DataFrame) -> DataFrame:
     )
 
 
+def shingles(tokens, size: int = 5):
+    """array<string> of the distinct runs of `size` consecutive tokens (joined by a space,
+    which never occurs inside a token)."""
+    n = F.size(tokens)
+    runs = F.transform(
+        F.sequence(F.lit(0), n - size), lambda i: F.concat_ws(" ", F.slice(tokens, i + 1, size))
+    )
+    return F.when(n >= size, F.array_distinct(runs))
+
+
+def near_duplicate_posts(
+    posts: DataFrame, threshold: float = 0.8, shingle: int = 5, bands: int = 25, rows: int = 6, seed: int = 17
+) -> DataFrame:
+    """(post_a, post_b, jaccard): pairs of posts whose shingle sets have Jaccard similarity
+    of at least `threshold`, found with MinHash signatures and banding (locality-
+    sensitive hashing) instead of comparing all pairs.
+
+    Each post gets bands x rows minimum hashes of its shingles (computed in the JVM).
+    Posts that agree on all minima of at least one band become candidates; a pair with
+    similarity J is a candidate with probability 1 - (1 - J^rows)^bands (0.9995 at 0.8
+    with the defaults, 1 - 1e-10 at 0.9). Candidates are checked with their exact
+    similarity, so every reported pair meets the threshold. The candidate work grows
+    with the number of similar pairs, not with the square of the number of posts."""
+    k = bands * rows
+    sh = posts.select("post_id", shingles(post_tokens(F.col("body")), shingle).alias("sh")).filter(
+        F.col("sh").isNotNull()
+    )
+    hashed = sh.select("post_id", "sh", F.transform("sh", lambda x: F.xxhash64(x)).alias("h"))
+    signature = F.transform(
+        F.sequence(F.lit(0), F.lit(k - 1)),
+        lambda i: F.array_min(F.transform(F.col("h"), lambda x: F.xxhash64(F.lit(seed), i, x))),
+    )
+    sig = hashed.select("post_id", "sh", signature.alias("sig")).persist()
+    band_keys = sig.select(
+        "post_id",
+        F.posexplode(
+            F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))
+        ).alias("band", "key"),
+    )
+    a = band_keys.select(F.col("post_id").alias("post_a"), "band", "key")
+    b = band_keys.select(F.col("post_id").alias("post_b"), "band", "key")
+    candidates = a.join(b, ["band", "key"]).filter(F.col("post_a") < F.col("post_b")).select("post_a", "post_b").distinct()
+    sets = sig.select("post_id", "sh")
+    checked = (
+        candidates.join(sets.select(F.col("post_id").alias("post_a"), F.col("sh").alias("sa")), "post_a")
+        .join(sets.select(F.col("post_id").alias("post_b"), F.col("sh").alias("sb")), "post_b")
+        .select(
+            "post_a", "post_b",
+            (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
+        )
+    )
+    return checked.filter(F.col("jaccard") >= threshold)
+
+
 # Job functions of (spark, tables_dir).
 
 
@@ -220,6 +274,10 @@ def top_terms_per_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_terms_per_tag(question_posts(spark, tables_dir))
 
 
+def near_duplicate_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return near_duplicate_posts(distinct_posts(spark, tables_dir))
+
+
 def word_length_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_length_mean(distinct_posts(spark, tables_dir))
 

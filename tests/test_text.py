@@ -96,3 +96,26 @@ def test_top_terms_per_tag(posts, odd):
             want[(tag, i + 1)] = (w, n)
     got = {(r["tag"], r["rank"]): (r["word"], r["n"]) for r in T.top_terms_per_tag(posts).collect()}
     assert got == want
+
+
+def test_near_duplicates_against_all_pairs(spark, sf001):
+    from itertools import combinations
+
+    rows = pq.read_table(f"{sf001}/forum_posts.parquet", columns=["post_id", "body"]).to_pylist()
+    bodies = {r["post_id"]: r["body"] for r in rows}
+    sets = {}
+    for p, b in bodies.items():
+        toks = TOKEN.findall(post_text(b))
+        if len(toks) >= 5:
+            sets[p] = {" ".join(toks[i:i + 5]) for i in range(len(toks) - 4)}
+    truth = {}
+    for a, b in combinations(sorted(sets), 2):
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.8:
+            truth[(a, b)] = j
+    got = {(r["post_a"], r["post_b"]): r["jaccard"] for r in T.near_duplicate_posts(distinct_posts(spark, sf001)).collect()}
+    assert all(v >= 0.8 for v in got.values())
+    for k, v in got.items():
+        assert v == pytest.approx(truth[k], rel=1e-12)
+    assert {k for k, v in truth.items() if v >= 0.9} <= set(got)
+    assert len(set(got) & set(truth)) >= 0.9 * len(truth)
