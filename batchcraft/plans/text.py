@@ -7,6 +7,7 @@ contains rows written twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,9 +86,9 @@ def tf_idf(posts: DataFrame) -> DataFrame:
 
 def bigram_count(posts: DataFrame) -> DataFrame:
     """(first, second, n): adjacent token pairs within a post."""
-    pairs = adjacent_pairs(post_tokens(F.col("body")), 1)
+    toks = posts.select(post_tokens(F.col("body")).alias("t"))
     return (
-        posts.select(F.explode(pairs).alias("p"))
+        toks.select(F.explode(adjacent_pairs(F.col("t"), 1)).alias("p"))
         .groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -187,47 +188,57 @@ def word_length_median(posts: DataFrame) -> DataFrame:
 
 def shingles(tokens, size: int = 5):
     """array<string> of the distinct runs of `size` consecutive tokens (joined by a space,
-    which never occurs inside a token)."""
+    which never occurs inside a token); null for fewer than `size` tokens.
+
+    The runs are built from `size` shifted slices zipped together, so the token array is
+    read a fixed number of times per post rather than once per run."""
     n = F.size(tokens)
-    runs = F.transform(
-        F.sequence(F.lit(0), n - size), lambda i: F.concat_ws(" ", F.slice(tokens, i + 1, size))
-    )
+    length = n - (size - 1)
+    shifted = F.arrays_zip(*[F.slice(tokens, j + 1, F.greatest(length, F.lit(1))).alias(f"t{j}") for j in range(size)])
+    runs = F.transform(shifted, lambda z: F.concat_ws(" ", *[z[f"t{j}"] for j in range(size)]))
     return F.when(n >= size, F.array_distinct(runs))
 
 
 def near_duplicate_posts(
-    posts: DataFrame, threshold: float = 0.8, shingle: int = 5, bands: int = 25, rows: int = 6, seed: int = 17
+    posts: DataFrame, threshold: float = 0.8, shingle: int = 5, bands: int = 20, rows: int = 5, seed: int = 17
 ) -> DataFrame:
     """(post_a, post_b, jaccard): pairs of posts whose shingle sets have Jaccard similarity
     of at least `threshold`, found with MinHash signatures and banding (locality-
     sensitive hashing) instead of comparing all pairs.
 
-    Each post gets bands x rows minimum hashes of its shingles (computed in the JVM).
-    Posts that agree on all minima of at least one band become candidates; a pair with
-    similarity J is a candidate with probability 1 - (1 - J^rows)^bands (0.9995 at 0.8
-    with the defaults, 1 - 1e-10 at 0.9). Candidates are checked with their exact
-    similarity, so every reported pair meets the threshold. The candidate work grows
-    with the number of similar pairs, not with the square of the number of posts."""
+    Shingles are exploded to rows and each post's bands x rows minimum hashes are plain
+    `min` aggregations (generated code, partial before the shuffle). Posts that agree on
+    all minima of at least one band become candidates; a pair with similarity J is a
+    candidate with probability 1 - (1 - J^rows)^bands (0.9996 at 0.8 with the defaults,
+    above 1 - 1e-7 at 0.9). Candidates are checked with their exact similarity, from
+    shingle sets rebuilt only for candidate posts, so every reported pair meets the
+    threshold. The candidate work grows with the number of similar pairs, not with the
+    square of the number of posts."""
     k = bands * rows
-    sh = posts.select("post_id", shingles(post_tokens(F.col("body")), shingle).alias("sh")).filter(
-        F.col("sh").isNotNull()
+    bodies = posts.select("post_id", "body")
+    shingle_rows = (
+        bodies.select("post_id", post_tokens(F.col("body")).alias("t"))
+        .select("post_id", F.explode(shingles(F.col("t"), shingle)).alias("s"))
+        .select("post_id", F.xxhash64("s").alias("h"))
     )
-    hashed = sh.select("post_id", "sh", F.transform("sh", lambda x: F.xxhash64(x)).alias("h"))
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: F.array_min(F.transform(F.col("h"), lambda x: F.xxhash64(F.lit(seed), i, x))),
+    minima = shingle_rows.groupBy("post_id").agg(
+        *[F.min(F.xxhash64(F.lit(seed * 1000 + i), F.col("h"))).alias(f"m{i}") for i in range(k)]
     )
-    sig = hashed.select("post_id", "sh", signature.alias("sig")).persist()
-    band_keys = sig.select(
-        "post_id",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))
-        ).alias("band", "key"),
+    keys = [F.xxhash64(F.lit(b), *[F.col(f"m{b * rows + j}") for j in range(rows)]) for b in range(bands)]
+    # Both sides of the band self-join read the band keys (a few longs per post), so they
+    # are kept once instead of recomputing the signatures from the text twice.
+    band_keys = minima.select("post_id", F.posexplode(F.array(*keys)).alias("band", "key")).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
     a = band_keys.select(F.col("post_id").alias("post_a"), "band", "key")
     b = band_keys.select(F.col("post_id").alias("post_b"), "band", "key")
     candidates = a.join(b, ["band", "key"]).filter(F.col("post_a") < F.col("post_b")).select("post_a", "post_b").distinct()
-    sets = sig.select("post_id", "sh")
+    involved = candidates.select(F.col("post_a").alias("post_id")).union(candidates.select(F.col("post_b").alias("post_id")))
+    sets = (
+        bodies.join(involved.distinct(), "post_id", "left_semi")
+        .select("post_id", post_tokens(F.col("body")).alias("t"))
+        .select("post_id", shingles(F.col("t"), shingle).alias("sh"))
+    )
     checked = (
         candidates.join(sets.select(F.col("post_id").alias("post_a"), F.col("sh").alias("sa")), "post_a")
         .join(sets.select(F.col("post_id").alias("post_b"), F.col("sh").alias("sb")), "post_b")
