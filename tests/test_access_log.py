@@ -239,3 +239,36 @@ def test_separator_characters_inside_fields(spark):
     assert got[0]["user_name"] == "a\u0000b" and got[0]["referer"] == "r\u0001\u0000f"
     assert got[0]["agent"] == "ag\u0001\u0003ent"
     assert got[1]["target"] == "/\u0000" and got[1]["duration_us"] == 12
+
+
+def test_log_file_gaps_brute_force(spark, odd):
+    rows = pq.read_table(f"{odd}/access_log.parquet").to_pylist()
+    first = {}
+    for r in rows:
+        k = (r["file_name"], r["byte_offset"])
+        if k not in first or (r["received_at"], r["line"]) < (first[k]["received_at"], first[k]["line"]):
+            first[k] = r
+    by_file = defaultdict(list)
+    for (f, o), r in first.items():
+        by_file[f].append((o, o + len(r["line"].encode("utf-8")) + 1))
+    want = {}
+    for f, spans in by_file.items():
+        spans.sort()
+        gaps = sum(1 for (_, e), (o, _) in zip(spans, spans[1:]) if o > e)
+        overlaps = sum(1 for (_, e), (o, _) in zip(spans, spans[1:]) if o < e)
+        want[f] = (len(spans), spans[0][0], spans[-1][1], gaps, overlaps)
+    got = {
+        r["file_name"]: (r["lines"], r["first_offset"], r["end_offset"], r["gaps"], r["overlaps"])
+        for r in A.log_file_gaps(read_table(spark, odd, "access_log")).collect()
+    }
+    assert got == want
+
+
+def test_late_arrival_bands(reqs, expected):
+    want = Counter()
+    for e in expected.values():
+        delay = (e["received_at"] - e["event_time"]).total_seconds()
+        band = "under_1m" if delay < 60 else "1m_to_1h" if delay < 3600 else "1h_to_1d" if delay < 86400 else "over_1d"
+        want[(e["event_time"].date(), band)] += 1
+    got = {(r["event_date"], r["band"]): r["lines"] for r in A.late_arrival_report(reqs).collect()}
+    assert got == dict(want)
