@@ -271,6 +271,37 @@ def station_climate_clusters(raw: DataFrame, stations: DataFrame, k: int = 6, se
     )
 
 
+def station_observation_gaps(raw: DataFrame, stations: DataFrame, min_days: int = 30) -> DataFrame:
+    """(station_id, gap_start, gap_end, gap_days): runs of at least `min_days` days inside
+    a listed station's period of record without any observation.
+
+    The days with observations are bracketed by the day before begin_date and the day
+    after end_date, so gaps at either end of the period, and a period with no
+    observation at all, come out of the same consecutive-day comparison. A station's
+    window holds at most one row per day of its period."""
+    periods = _stations(stations).select("station_id", "begin_date", "end_date")
+    days = (
+        observations(raw)
+        .select("station_id", F.to_date("observed_at").alias("day"))
+        .join(periods, "station_id")
+        .filter(F.col("day").between(F.col("begin_date"), F.col("end_date")))
+        .select("station_id", "day")
+        .distinct()
+    )
+    bounds = periods.select("station_id", F.date_sub("begin_date", 1).alias("day")).unionByName(
+        periods.select("station_id", F.date_add("end_date", 1).alias("day"))
+    )
+    w = Window.partitionBy("station_id").orderBy("day")
+    marks = days.unionByName(bounds).withColumn("prev", F.lag("day").over(w))
+    gap_days = F.datediff("day", "prev") - 1
+    return marks.filter(gap_days >= min_days).select(
+        "station_id",
+        F.date_add("prev", 1).alias("gap_start"),
+        F.date_sub("day", 1).alias("gap_end"),
+        gap_days.cast("int").alias("gap_days"),
+    )
+
+
 # Job functions of (spark, tables_dir).
 
 
@@ -320,3 +351,7 @@ def temperature_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_climate_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_climate_clusters(_raw(spark, tables_dir), read_table(spark, tables_dir, "stations"))
+
+
+def station_observation_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_observation_gaps(_raw(spark, tables_dir), read_table(spark, tables_dir, "stations"))

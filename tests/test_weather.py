@@ -124,3 +124,23 @@ def test_trend_matches_least_squares(spark, odd, lines):
     for s, (slope, at2000) in want.items():
         assert got[s]["slope_c_per_year"] == pytest.approx(slope, rel=1e-9, abs=1e-9)
         assert got[s]["intercept_c"] == pytest.approx(at2000, rel=1e-9, abs=1e-9)
+
+
+def test_observation_gaps_brute_force(spark, sf001):
+    rows = pq.read_table(f"{sf001}/weather_records.parquet").to_pylist()
+    lines = {(r["source_file"], r["line_no"]): r["line"] for r in rows}
+    stations = pq.read_table(f"{sf001}/stations.parquet").to_pylist()
+    days = defaultdict(set)
+    for line in lines.values():
+        p = parse(line)
+        if p:
+            days[p["station_id"]].add(p["observed_at"].date())
+    want = set()
+    for s in stations:
+        inside = sorted(d for d in days[s["station_id"]] if s["begin_date"] <= d <= s["end_date"])
+        marks = [s["begin_date"] - dt.timedelta(days=1)] + inside + [s["end_date"] + dt.timedelta(days=1)]
+        for a, b in zip(marks, marks[1:]):
+            if (b - a).days - 1 >= 30:
+                want.add((s["station_id"], a + dt.timedelta(days=1), b - dt.timedelta(days=1), (b - a).days - 1))
+    got = W.station_observation_gaps(read_table(spark, sf001, "weather_records"), read_table(spark, sf001, "stations"))
+    assert {(r[0], r[1], r[2], r[3]) for r in got.collect()} == want
