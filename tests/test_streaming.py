@@ -161,3 +161,11 @@ def test_crawl_feed(spark, odd, tmp_path):
     feed_in_two_runs(job, lambda: FD.read_feed(spark, landing, "crawl_fetches"), files, landing)
     want = fold_fetches(read_table(spark, odd, "crawl_fetches")).select(*CRAWLDB_COLUMNS)
     assert same(job.result(), want)
+
+
+def test_replayed_batches_change_nothing(spark, log_files, tmp_path, batch_requests):
+    job = run_log_job(spark, S.IngestJob, log_files, tmp_path)
+    # A failed attempt is retried with the same batch id and the same input files.
+    for batch_id, path in enumerate(log_files[:2]):
+        job.handle(spark.read.schema(S.SCHEMAS["access_log"]).parquet(path), batch_id)
+    assert same(job.table(), batch_requests)
