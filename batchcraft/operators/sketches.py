@@ -52,7 +52,8 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, report_share: fl
         k = int(4 / (min_share - report_share)) + 1
     values = df.select(F.col(column).alias("item")).filter(F.col("item").isNotNull())
     summaries = values.mapInPandas(lambda it: _misra_gries(it, "item", k), "item string, est long")
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"))
+    # At most (partitions x k) rows: kept so the candidate pass does not redo the summaries.
+    merged = summaries.groupBy("item").agg(F.sum("est").alias("est")).persist()
     n = merged.filter(F.col("item").isNull()).select("est")
     total = n.first()
     n_rows = int(total[0]) if total and total[0] is not None else 0

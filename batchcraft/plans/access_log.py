@@ -417,9 +417,10 @@ def client_behavior_outliers(reqs: DataFrame, min_hits: int = 20) -> DataFrame:
         F.avg(F.col("referer").isNull().cast("double")).alias("no_referer_share"),
         F.max(is_crawler_agent(F.col("agent")).cast("int")).alias("declared_crawler"),
     )
+    # One row per client, read three times (medians, spreads, scores): kept once.
     feats = feats.withColumn("hits_per_hour", F.col("hits") / F.col("active_hours")).withColumn(
         "path_diversity", F.col("paths") / F.col("hits")
-    )
+    ).persist()
     numeric = ["hits_per_hour", "error_share", "page_share", "path_diversity", "no_referer_share"]
     medians = feats.agg(*[F.percentile_approx(c, 0.5, 1000).alias(c) for c in numeric]).first()
     dev = feats.select(*[F.abs(F.col(c) - F.lit(medians[c])).alias(c) for c in numeric])

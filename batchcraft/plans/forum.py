@@ -95,7 +95,8 @@ def frequent_tag_sets(posts: DataFrame, min_support: int | None = None) -> DataF
     FP-growth."""
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = questions_of(posts).select(tag_set(F.col("tags")).alias("items"))
+    # One tag set per question, read by the count and by every FP-growth pass.
+    baskets = questions_of(posts).select(tag_set(F.col("tags")).alias("items")).persist()
     n_questions = baskets.count()
     if n_questions == 0:
         return posts.sparkSession.createDataFrame([], "tags array<string>, size int, support bigint")
