@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from batchcraft.functions.cleaning import country_or_unknown
 from batchcraft.functions.access_log import is_crawler_agent, url_path, with_parsed
 from batchcraft.functions.text import normalize_text, tokenize
+from batchcraft.functions.timestamps import hour_of
 from batchcraft.operators.ranking import top_k
 from batchcraft.operators.sessions import sessionize
 from batchcraft.operators.sketches import heavy_hitters
@@ -123,7 +124,7 @@ def top_paths(reqs: DataFrame, k: int = 20) -> DataFrame:
 
 
 def hourly_traffic(reqs: DataFrame) -> DataFrame:
-    return reqs.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour")).agg(
+    return reqs.groupBy(hour_of(F.col("event_time")).alias("hour")).agg(
         F.count(F.lit(1)).alias("hits"),
         _bytes_sum().alias("bytes"),
         F.count_distinct("client_ip").alias("clients"),
@@ -208,7 +209,7 @@ def referrer_hosts(reqs: DataFrame, site_host: str = SITE_HOST) -> DataFrame:
 
 
 def error_spikes_hourly(reqs: DataFrame, min_hits: int = 20, min_share: float = 0.1) -> DataFrame:
-    hourly = reqs.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour")).agg(
+    hourly = reqs.groupBy(hour_of(F.col("event_time")).alias("hour")).agg(
         F.count(F.lit(1)).alias("hits"), F.count_if(_server_error()).alias("server_errors")
     )
     share = F.col("server_errors") / F.col("hits")
@@ -410,7 +411,7 @@ def client_behavior_outliers(reqs: DataFrame, min_hits: int = 20) -> DataFrame:
     path = url_path(F.col("target"))
     feats = reqs.groupBy("client_ip").agg(
         F.count(F.lit(1)).alias("hits"),
-        F.count_distinct(F.date_trunc("hour", "event_time")).alias("active_hours"),
+        F.count_distinct(hour_of(F.col("event_time"))).alias("active_hours"),
         F.avg(F.col("status").between(400, 599).cast("double")).alias("error_share"),
         F.avg(_is_page(path).cast("double")).alias("page_share"),
         F.count_distinct(path).alias("paths"),

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchcraft.functions.access_log import url_path
+from batchcraft.functions.timestamps import floor_to, ntz
 from batchcraft.operators.ranking import top_k_per_group
 from batchcraft.plans.access_log import REQUEST_COLUMNS, _PARSED, _is_page, distinct_lines, with_parsed
 from batchcraft.operators.sessions import sessionize
@@ -72,7 +73,7 @@ class LogStreamJob:
             return lines
         since = lo - self.forget_after
         seen = self.out.read("seen", SEEN_SCHEMA, before=batch_id).filter(
-            (F.col("received_month") >= F.lit(since.date().replace(day=1))) & (F.col("received_at") >= F.lit(since))
+            (F.col("received_month") >= F.lit(since.date().replace(day=1))) & (F.col("received_at") >= ntz(since))
         )
         new = lines.join(seen.select("file_name", "byte_offset"), ["file_name", "byte_offset"], "left_anti")
         new = new.withColumn("received_month", F.trunc(F.to_date("received_at"), "month")).persist()
@@ -121,10 +122,7 @@ class IngestJob(LogStreamJob):
 
 
 def _floor_to(ts, step: dt.timedelta):
-    """Timestamp column `ts` floored to a multiple of `step` since 1970-01-01."""
-    step_us = int(step.total_seconds() * 1_000_000)
-    since = F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)), ts)
-    return F.timestamp_add("MICROSECOND", -F.pmod(since, F.lit(step_us)), ts)
+    return floor_to(ts, step)
 
 
 def _us(delta: dt.timedelta) -> int:
@@ -189,9 +187,9 @@ class WindowJob(LogStreamJob):
         parts = self.out.read("partials", self.partial_schema, before=batch_id + 1)
         if lo is not None:
             first_month = (lo - self.length).date().replace(day=1)
-            parts = parts.filter((F.col("slot_month") >= F.lit(first_month)) & (F.col("slot") > F.lit(lo - self.length)))
+            parts = parts.filter((F.col("slot_month") >= F.lit(first_month)) & (F.col("slot") > ntz(lo - self.length)))
         if hi is not None:
-            parts = parts.filter((F.col("slot_month") <= F.lit((hi + self.length).date())) & (F.col("slot") < F.lit(hi + self.length)))
+            parts = parts.filter((F.col("slot_month") <= F.lit((hi + self.length).date())) & (F.col("slot") < ntz(hi + self.length)))
         n_back = int(self.length / self.slide)
         first = _floor_to(F.col("slot"), self.slide)
         starts = F.transform(F.sequence(F.lit(0), F.lit(n_back - 1)),
@@ -200,9 +198,9 @@ class WindowJob(LogStreamJob):
             F.col("slot") < F.timestamp_add("MICROSECOND", F.lit(_us(self.length)), F.col("window_start"))
         )
         if lo is not None:
-            rows = rows.filter(F.col("window_start") > F.lit(lo))
+            rows = rows.filter(F.col("window_start") > ntz(lo))
         if hi is not None:
-            rows = rows.filter(F.col("window_start") <= F.lit(hi))
+            rows = rows.filter(F.col("window_start") <= ntz(hi))
         self.out.write("emitted", self.emit(rows), batch_id)
 
     def _empty_rows(self) -> DataFrame:
@@ -342,7 +340,7 @@ class SessionsJob(LogStreamJob):
         if cur is None:
             closed = F.lit(False)
         else:
-            closed = F.col("session_end") < F.lit(cur - self.lateness - self.gap)
+            closed = F.col("session_end") < ntz(cur - self.lateness - self.gap)
         self.out.write("emitted", self._shape(merged.filter(closed)), batch_id)
         self.open.write(merged.filter(~closed), batch_id)
         merged.unpersist()

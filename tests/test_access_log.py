@@ -272,3 +272,15 @@ def test_late_arrival_bands(reqs, expected):
         want[(e["event_time"].date(), band)] += 1
     got = {(r["event_date"], r["band"]): r["lines"] for r in A.late_arrival_report(reqs).collect()}
     assert got == dict(want)
+
+
+def test_hourly_reports_do_not_depend_on_session_zone(spark, reqs):
+    base = A.hourly_traffic(reqs).collect()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = A.hourly_traffic(reqs).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert sorted(base) == sorted(shifted)
+    assert all(r["hour"].minute == 0 and r["hour"].second == 0 for r in base)
