@@ -15,8 +15,11 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# Bytes that separate words: white space, or also ASCII punctuation.
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+PUNCTUATION = SPACE.copy()
+PUNCTUATION[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = True
 
 # A random value for each byte, the same for both cases of a letter, and an odd base:
 # a word's hash is the polynomial of its bytes' values modulo 2**64.
@@ -70,7 +73,9 @@ def row_blocks(bounds: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[t
         first = last
 
 
-def word_spans(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(
+    content: np.ndarray, bounds: np.ndarray, separators: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and the number of words before each row's first.
 
     `bounds` are offsets into `content`; words do not cross rows.
@@ -78,7 +83,7 @@ def word_spans(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     if not len(content):
         empty = np.zeros(0, np.int64)
         return empty, empty, np.zeros(len(bounds), np.int64)
-    inside = ~_SPACE[content]
+    inside = ~separators[content]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     row_starts = bounds[:-1][bounds[:-1] < bounds[1:]]
