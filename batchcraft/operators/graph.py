@@ -24,6 +24,17 @@ def _persist(df: DataFrame, round_no: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _fingerprint(edges: DataFrame) -> tuple[int, int]:
+    """Number of edges and a sum of their hashes, to tell whether a round changed them."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], int(row["h"] or 0)
+
+
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 100
 ) -> DataFrame:
@@ -67,27 +78,31 @@ def pagerank(
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(node, component): component is the smallest node of its undirected component,
-    found by minimum-label propagation."""
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = _persist(und.filter(F.col("src") != F.col("dst")).distinct(), 0)
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): component is the smallest node of its undirected component.
+
+    Star contraction: in turn, every node links its larger neighbors, and then its smaller
+    ones, to the smallest node it knows. The edges become one star for each component in a
+    number of rounds that grows with the logarithm of its size, not with its diameter. The
+    loop ends when a round changes nothing.
+    """
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = _persist(nodes.withColumn("label", F.col("node")), 0)
-    for round_no in range(1, max_rounds + 1):
-        proposed = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("p")
-        )
-        new = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("p"), F.col("label"))).alias("label")
-        )
-        new = _persist(new, round_no)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+    larger_first = (F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    links = _checkpoint(edges.filter(F.col("src") != F.col("dst")).select(*larger_first).distinct())
+    state = _fingerprint(links)
+    while state[0]:
+        both = links.union(links.select("dst", "src"))
+        smallest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("low"))
+        large = both.join(smallest, "src").filter(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        large = large.filter(F.col("src") != F.col("dst")).distinct()
+        smallest = large.groupBy("src").agg(F.min("dst").alias("low"))
+        small = large.join(smallest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        links = _checkpoint(small.filter(F.col("src") != F.col("dst")).union(smallest).distinct())
+        previous, state = state, _fingerprint(links)
+        if state == previous:
             break
-    return labels.withColumnRenamed("label", "component")
+    found = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def bfs_hops(edges: DataFrame, source: str) -> DataFrame:
@@ -114,36 +129,63 @@ def bfs_hops(edges: DataFrame, source: str) -> DataFrame:
     return visited
 
 
-def follow_pointers(pointers: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def follow_pointers(pointers: DataFrame) -> DataFrame:
     """(node, final, hops, is_loop) for a functional graph (node -> next).
 
     Starting at each node, pointers are followed while the current node has one. A walk
     ends at the first node without a pointer (final, with the number of pointers
     followed), or when it revisits a node (a loop: final null, hops up to the repeat).
-    Each round advances every unfinished walk by one pointer; a walk's visited nodes
-    are kept with it, so the state is proportional to the chain lengths.
+
+    Pointers are doubled: each round joins every walk with the walk that starts where it
+    stands, so a chain of n pointers takes about log2(n) rounds. A walk that has not ended
+    after more pointers than there are nodes is in a loop.
     """
-    p = _persist(pointers.select("node", "next"), 0)
-    walks = p.select(
-        "node", F.col("next").alias("cur"), F.lit(1).alias("hops"), F.array(F.col("node")).alias("seen")
-    )
-    done = None
-    for round_no in range(1, max_rounds + 1):
-        stepped = walks.join(p.withColumnRenamed("node", "cur").withColumnRenamed("next", "_next"), "cur", "left")
-        loop = F.coalesce(F.array_contains(F.col("seen"), F.col("cur")), F.lit(False))
-        finished = stepped.filter(F.col("_next").isNull() | loop).select(
-            "node",
-            F.when(loop, F.lit(None)).otherwise(F.col("cur")).alias("final"),
-            "hops",
-            loop.alias("is_loop"),
-        )
-        walks = stepped.filter(F.col("_next").isNotNull() & ~loop).select(
-            "node", F.col("_next").alias("cur"), (F.col("hops") + 1).alias("hops"),
-            F.concat(F.col("seen"), F.array(F.col("cur"))).alias("seen"),
+    steps = _checkpoint(pointers.select("node", "next"))
+    total = steps.count()
+    # `at` is where a walk stands after `hops` pointers.
+    walks = _checkpoint(steps.select("node", F.col("next").alias("at"), F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended")))
+    length = 1
+    while True:
+        onward = walks.select(F.col("node").alias("at"), F.col("at").alias("_at"), F.col("hops").alias("_hops"), F.col("ended").alias("_ended"))
+        joined = walks.join(onward, "at", "left")
+        moves = ~F.col("ended") & F.col("_hops").isNotNull()
+        walks = _checkpoint(
+            joined.select(
+                "node",
+                F.when(moves, F.col("_at")).otherwise(F.col("at")).alias("at"),
+                (F.col("hops") + F.when(moves, F.col("_hops")).otherwise(F.lit(0))).alias("hops"),
+                (F.col("ended") | F.col("_hops").isNull() | F.col("_ended")).alias("ended"),
+            )
         )
-        finished = _persist(finished, round_no)
-        done = finished if done is None else _persist(done.unionByName(finished), round_no)
-        walks = _persist(walks, round_no)
-        if walks.count() == 0:
+        length *= 2
+        if length > total or walks.filter("not ended").isEmpty():
             break
-    return done
+    ended = walks.filter("ended").select("node", F.col("at").alias("final"), F.col("hops").cast("int"), F.lit(False).alias("is_loop"))
+    if length <= total or walks.filter("not ended").isEmpty():
+        return ended
+    return ended.unionByName(_loop_walks(steps.join(walks.filter("not ended").select("node"), "node", "left_semi"), walks.filter("not ended")))
+
+
+def _loop_walks(steps: DataFrame, walks: DataFrame) -> DataFrame:
+    """Hops up to the first repeated node, for walks that end in a loop.
+
+    After equally many pointers, more than there are nodes, every walk stands on its loop.
+    The walks that start on a loop then stand on all its nodes, so the places where walks
+    stand are the loops' nodes. A node of a loop repeats after the loop's length; any other
+    node after its distance to the loop more.
+    """
+    on_loop = _checkpoint(walks.select(F.col("at").alias("node")).distinct())
+    loop_edges = steps.join(on_loop, "node", "left_semi")
+    loops = connected_components(loop_edges.select(F.col("node").alias("src"), F.col("next").alias("dst")))
+    lengths = loops.groupBy("component").agg(F.count(F.lit(1)).alias("length"))
+    sized = _checkpoint(loops.join(lengths, "component").select("node", "length"))
+    # Walks from outside end where they enter a loop.
+    tails = steps.join(on_loop, "node", "left_anti")
+    results = sized.select("node", F.lit(None).cast(steps.schema["node"].dataType).alias("final"), F.col("length").cast("int").alias("hops"), F.lit(True).alias("is_loop"))
+    if tails.isEmpty():
+        return results
+    entered = follow_pointers(tails).select("node", F.col("final").alias("entry"), "hops")
+    inside = sized.select(F.col("node").alias("entry"), "length")
+    return results.unionByName(
+        entered.join(inside, "entry").select("node", F.lit(None).cast(steps.schema["node"].dataType).alias("final"), (F.col("hops") + F.col("length")).cast("int").alias("hops"), F.lit(True).alias("is_loop"))
+    )
