@@ -10,14 +10,15 @@ Upper-case ASCII letters count as lower case and all white space as blanks. Long
 looked for in overlapping passages, so that a part of them suffices.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchcraft.llm.corpus import read_corpus
 
@@ -65,7 +66,7 @@ class Passages:
     passage: np.ndarray
     position: np.ndarray
     slots: np.ndarray
-    bounds: np.ndarray | None = None
+    bounds: np.ndarray | None = None  # of q-grams that a match shares, by passage
 
     def __post_init__(self) -> None:
         self.bounds = np.array([self.bound(i) for i in range(len(self.items))], np.int64)
@@ -221,6 +222,22 @@ def contaminated_regions(documents: DataFrame, benchmark: DataFrame) -> DataFram
     return found
 
 
+def _is_clean(index: Broadcast) -> Callable[[str], Column]:
+    def clean(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: not find_passages(text or "", index.value)).astype(bool)
+
+    return F.pandas_udf(clean, "boolean")
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in which no benchmark item is found, with all their columns."""
+    for items in _item_blocks(benchmark):
+        index = documents.sparkSession.sparkContext.broadcast(index_passages(items))
+
+        documents = documents.filter(_is_clean(index)("text"))
+    return documents
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every occurrence of a benchmark item in the documents."""
     return contaminated_regions(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark"))
