@@ -16,8 +16,9 @@ numbers of sets by size and the measured length of the lists.
 
 Within a list, not all pairs are formed. In each round, every class is compared with one
 pivot of its lists that is not yet in its component, and components grow by the links found.
-When a round finds no link, the pairs that are left between components are compared. So
-groups of copies cost as many comparisons as they have members, and no link is lost.
+When the pairs left between components are few for the length of the lists, or few
+pivots link, all of them are compared. So groups of copies cost about as many comparisons as they
+have members, and no link is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ PERCENT = 75
 WIDTH = 5
 SAMPLE = 48
 COMMON = 64  # sets in the list of a common shingle
+PAIRS_PER_ENTRY = 4  # so many pairs between components are compared at once
+MIN_SUCCESS = 0.1  # share of comparisons with pivots that must find links for another round
 FILTER_SLOTS = 1 << 23
 
 
@@ -128,7 +131,10 @@ def size_boundary(classes: DataFrame) -> int:
 
 
 def inverted_lists(classes: DataFrame, boundary: int) -> DataFrame:
-    """(key, cls, n) of the lists to scan; every two linked classes are in one list at least."""
+    """(key, cls, n, needed) of the lists to scan; every two linked classes are in one list at least.
+
+    `needed` is the number of lists in which a large set meets one that it links with.
+    """
     small = F.col("n") <= boundary
     prefix = (F.col("n") - _shared_needed(F.col("n")) + 2).cast("int")
     pair_up = lambda a, i: F.transform(F.slice("sample", i + 2, F.greatest(prefix - i - 1, F.lit(0))), lambda b: F.xxhash64(a, b))
@@ -148,7 +154,9 @@ def inverted_lists(classes: DataFrame, boundary: int) -> DataFrame:
     # A set that has a partner shares about three quarters of its sample with it.
     partner = F.col("shared") >= 0.4 * sample
     listed = (F.col("length") <= COMMON) | (F.col("common") > sample / 3)
-    return shared.filter(F.col("subset") | (partner & listed)).select("key", "cls", "n")
+    left_out = F.when(F.col("common") > sample / 3, F.lit(0)).otherwise(F.col("common"))
+    kept = shared.filter(F.col("subset") | (partner & listed))
+    return kept.select("key", "cls", "n", (0.4 * sample - left_out).alias("needed"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -175,47 +183,69 @@ def _may_link(n: Column, m: Column) -> Column:
 
 def linked_components(lists: DataFrame, sets: DataFrame, boundary: int) -> DataFrame:
     """(node, component) of the classes that link with others."""
-    components = links = None
-    rounds = 0
+    entries, rounds, links = lists.count(), 0, None
+    members = lists.withColumn("label", F.col("cls"))
     while True:
-        if components is None:
-            members = lists.withColumn("label", F.col("cls"))
-        else:
-            labels = components.select(F.col("node").alias("cls"), F.col("component").alias("label"))
-            members = lists.join(labels, "cls", "left").withColumn("label", F.coalesce("label", "cls"))
-        # The pivot's component is the same for many lists, its member differs between them.
-        order = F.struct(F.xxhash64("label", F.lit(rounds)).alias("x"), F.xxhash64("cls", F.lit(rounds)).alias("y"), "cls", "n", "label")
-        pivots = members.groupBy("key").agg(F.min(order).alias("pivot"), F.min("label").alias("low"), F.max("label").alias("high"))
-        pivots = pivots.filter("low < high").select("key", "pivot.*").withColumnsRenamed({"cls": "b", "n": "m", "label": "other"}).drop("x", "y")
-        meetings = members.join(pivots, "key").filter((F.col("label") != F.col("other")) & _may_link(F.col("n"), F.col("m")))
-        counted = meetings.groupBy(F.col("cls").alias("a"), "b").count()
-        best = counted.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        found = checkpointed(verified(best, sets))
-        if found.isEmpty():
+        cores = checkpointed(_list_cores(members))
+        left = cores.agg(F.sum(F.col("members") * F.col("outside"))).first()[0] or 0
+        if left <= PAIRS_PER_ENTRY * entries:
             break
+        tested = checkpointed(_pivot_pairs(members, rounds))
+        found = checkpointed(verified(tested, sets))
         links = found if links is None else links.union(found)
-        components = checkpointed(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+        components = checkpointed(_components(links))
+        labels = components.select(F.col("node").alias("cls"), F.col("component").alias("label"))
+        members = lists.join(labels, "cls", "left").withColumn("label", F.coalesce("label", "cls"))
         rounds += 1
-    rest = checkpointed(verified(_pairs_between_components(members, boundary), sets))
-    links = rest if links is None else links.union(rest)
+        if found.count() < MIN_SUCCESS * tested.count():
+            cores = checkpointed(_list_cores(members))
+            break
+    rest = checkpointed(verified(_pairs_between_components(members, cores, boundary), sets))
+    return _components(rest if links is None else links.union(rest))
+
+
+def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def _pairs_between_components(members: DataFrame, boundary: int) -> DataFrame:
+def _list_cores(members: DataFrame) -> DataFrame:
+    """Lists with more than one component: the largest one, and how many members it has outside."""
+    shares = members.groupBy("key", "label").agg(F.count(F.lit(1)).alias("size"))
+    cores = shares.groupBy("key").agg(F.max(F.struct("size", "label")).alias("core"), F.sum("size").alias("members"))
+    cores = cores.select("key", F.col("core.label").alias("core"), "members", (F.col("members") - F.col("core.size")).alias("outside"))
+    return cores.filter("outside > 0")
+
+
+def _pivot_pairs(members: DataFrame, seed: int) -> DataFrame:
+    """(a, b): each class with that pivot of its lists which it meets most often, in another component.
+
+    The pivot's component is the same for many lists; the member that stands for it differs.
+    """
+    order = F.struct(F.xxhash64("label", F.lit(seed)).alias("x"), F.xxhash64("cls", F.lit(seed)).alias("y"), "cls", "n", "label")
+    pivots = members.groupBy("key").agg(F.min(order).alias("pivot")).select(
+        "key", F.col("pivot.cls").alias("b"), F.col("pivot.n").alias("m"), F.col("pivot.label").alias("other")
+    )
+    meetings = members.join(pivots, "key").filter((F.col("label") != F.col("other")) & _may_link(F.col("n"), F.col("m")))
+    counted = meetings.groupBy(F.col("cls").alias("a"), "b").count()
+    return counted.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+
+
+def _pairs_between_components(members: DataFrame, cores: DataFrame, boundary: int) -> DataFrame:
     """All pairs of one list but different components, that share enough of their samples.
 
     In each list, the members outside its largest component meet the others; those inside
     do not meet each other.
     """
-    shares = members.groupBy("key", "label").agg(F.count(F.lit(1)).alias("members"))
-    cores = shares.groupBy("key").agg(F.max_by("label", F.struct("members", "label")).alias("core"), F.count(F.lit(1)).alias("labels"))
-    mixed = members.join(cores.filter("labels > 1").select("key", "core"), "key")
-    outside = mixed.filter("label != core").select("key", F.col("cls").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"))
+    mixed = members.join(cores.select("key", "core"), "key")
+    outside = mixed.filter("label != core").select(
+        "key", F.col("cls").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"), F.col("needed").alias("needed_a")
+    )
     once = (F.col("label") == F.col("core")) | (F.col("a") < F.col("cls"))
     pairs = outside.join(mixed, "key").filter(once & (F.col("label_a") != F.col("label")) & _may_link(F.col("n_a"), F.col("n")))
-    larger, sample = F.greatest("n_a", "n"), F.least("n_a", "n", F.lit(SAMPLE))
-    counted = pairs.groupBy("a", F.col("cls").alias("b"), larger.alias("larger"), sample.alias("sample")).count()
-    return counted.filter((F.col("larger") <= boundary) | (F.col("count") >= F.col("sample") / 6)).select("a", "b")
+    larger, needed = F.greatest("n_a", "n"), F.least("needed_a", "needed")
+    ends = (F.least("a", "cls").alias("a"), F.greatest("a", "cls").alias("b"))
+    counted = pairs.groupBy(*ends, larger.alias("larger"), needed.alias("needed")).count()
+    return counted.filter((F.col("larger") <= boundary) | (F.col("count") >= F.col("needed"))).select("a", "b")
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
