@@ -32,8 +32,8 @@ MIN_AGREEMENT = 0.8
 def seeds(documents: DataFrame) -> DataFrame:
     """(doc_id, seed, at, words): sampled word runs with their position.
 
-    `words` are short hashes of the run's words and of WINDOW words to either side, by
-    which matches are aligned.
+    `words` are one-byte hashes of the WINDOW words before the run and after it, by which
+    matches are aligned.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,17 +47,17 @@ def seeds(documents: DataFrame) -> DataFrame:
                     width = min(WINDOW, len(runs))
                     lowest = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1) + np.arange(len(runs) - width + 1)
                     at = np.unique(lowest)
-                    words = (hashes[start:stop] >> np.uint64(48)).astype(np.uint16)
+                    words = (hashes[start:stop] >> np.uint64(56)).astype(np.uint8)
                     ids.append(np.full(len(at), row + first))
                     found.append(runs[at])
                     places.append(at)
-                    around += [words[max(0, a - WINDOW) : a + SEED_WORDS + WINDOW].tobytes() for a in at.tolist()]
+                    around += [(words[max(0, a - WINDOW) : a].tobytes(), words[a + SEED_WORDS : a + SEED_WORDS + WINDOW].tobytes()) for a in at.tolist()]
                 if ids:
                     columns = [
                         batch["doc_id"].take(pa.array(np.concatenate(ids))).cast(pa.int64()),
                         pa.array(np.concatenate(found).view(np.int64)),
                         pa.array(np.concatenate(places).astype(np.int32)),
-                        pa.array(around, pa.binary()),
+                        pa.array([before + after for before, after in around], pa.binary()),
                     ]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "at", "words"])
 
@@ -132,8 +132,8 @@ def _words_between(seed: tuple[int, bytes], following: tuple[int, bytes]) -> np.
     """Words from the end of one seed to the start of the next, from what both have around them."""
     (at, words), (next_at, next_words) = seed, following
     length = max(0, next_at - at - SEED_WORDS)
-    after = np.frombuffer(words, np.uint16)[min(WINDOW, at) + SEED_WORDS :][:length]
-    before = np.frombuffer(next_words, np.uint16)[: min(WINDOW, next_at)]
+    after = np.frombuffer(words, np.uint8)[min(WINDOW, at) :][:length]
+    before = np.frombuffer(next_words, np.uint8)[: min(WINDOW, next_at)]
     missing = min(length - len(after), len(before))
     return np.concatenate([after, before[len(before) - missing :]])
 
@@ -147,8 +147,8 @@ def aligned_regions(here: list[tuple[int, bytes]], there: list[tuple[int, bytes]
         (a, c), (b, d) = matches[chain[0]], matches[chain[-1]]
         start, end, other, other_end = a, b + SEED_WORDS, c, d + SEED_WORDS
         # Beyond the outer seeds, words are compared as long as they agree.
-        left = [np.frombuffer(side[order[chain[0]]][1], np.uint16)[: min(WINDOW, side[order[chain[0]]][0])][::-1] for side in (here, there)]
-        right = [np.frombuffer(side[order[chain[-1]]][1], np.uint16)[min(WINDOW, side[order[chain[-1]]][0]) + SEED_WORDS :] for side in (here, there)]
+        left = [np.frombuffer(side[order[chain[0]]][1], np.uint8)[: min(WINDOW, side[order[chain[0]]][0])][::-1] for side in (here, there)]
+        right = [np.frombuffer(side[order[chain[-1]]][1], np.uint8)[min(WINDOW, side[order[chain[-1]]][0]) :] for side in (here, there)]
         reach = []
         for x, y in (left, right):
             n = min(len(x), len(y))
@@ -174,11 +174,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     passage's seeds, so every copy but the first has a row, and the first one is named in
     them. Null ids, null and short texts have no rows; repeated rows count once.
     """
-    found = checkpointed(seeds(documents))
+    found = seeds(documents)
     first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
     shared = first.filter("first.doc_id < last").select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
-    firsts = found.join(shared, "seed").filter("doc_id = other_id and at = other_at").select("seed", "other_id", "other_at", F.col("words").alias("other_words"))
-    matches = found.join(firsts.dropDuplicates(["seed"]), "seed").filter("doc_id > other_id")
+    rows = checkpointed(found.join(shared, "seed"))
+    firsts = rows.filter("doc_id = other_id and at = other_at").select("seed", F.col("words").alias("other_words")).dropDuplicates(["seed"])
+    matches = rows.filter("doc_id > other_id").join(firsts, "seed")
     here, there = F.struct("at", "words"), F.struct(F.col("other_at").alias("at"), F.col("other_words").alias("words"))
     # A group is bounded by one document's seeds.
     pairs = matches.groupBy("doc_id", "other_id").agg(F.collect_set(F.struct(here.alias("here"), there.alias("there"))).alias("seeds"))
