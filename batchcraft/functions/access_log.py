@@ -22,7 +22,7 @@ _QUOTED = r'"([^"\\]*+(?:\\[\s\S][^"\\]*+)*+)"'
 LINE_PATTERN = (
     r"^(" + _IPV4 + "|" + _IPV6 + r") (\S+) (\S+) "
     r"\[(\d{2})/(" + "|".join(MONTHS) + r")/(\d{4}):(\d{2}):(\d{2}):([0-5]\d) ([+-])(\d{2})(\d{2})\] "
-    + _QUOTED + r" (\d{3}) (\d+|-) " + _QUOTED + " " + _QUOTED + r"(?: (\d+))?$"
+    + _QUOTED + r" (\d{3}) (\d+|-) " + _QUOTED + " " + _QUOTED + r"(?: (\d+))?(?![\s\S])"  # `$` would also match before a final line break
 )
 
 # Group numbers in LINE_PATTERN.

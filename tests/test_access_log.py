@@ -284,3 +284,10 @@ def test_hourly_reports_do_not_depend_on_session_zone(spark, reqs):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert sorted(base) == sorted(shifted)
     assert all(r["hour"].minute == 0 and r["hour"].second == 0 for r in base)
+
+
+def test_line_break_at_the_end_makes_a_line_invalid(spark):
+    line = '1.2.3.4 - - [01/Jan/2023:00:00:00 +0000] "GET / HTTP/1.1" 200 5 "-" "x"'
+    rows = [("f", i, dt.datetime(2023, 2, 2), line + end) for i, end in enumerate(("", "\r", "\n"))]
+    raw = spark.createDataFrame(rows, "file_name string, byte_offset bigint, received_at timestamp_ntz, line string")
+    assert [r["byte_offset"] for r in A.requests(raw).collect()] == [0]
