@@ -7,8 +7,8 @@ order that all sets share. Two classes link when their Jaccard similarity is 0.7
   0.75 n of them, so the two lowest shared ones are among the lowest n - ceil(0.75 n) + 2 of
   either. Every pair out of these is a key; linked small sets have one in common.
 * For large sets the inverted lists of their SAMPLE lowest shingles are scanned. Linked sets
-  share most of these: that they share fewer than asked for has a probability under 1e-8,
-  like a collision of hashes. Lists of very common shingles are scanned only for sets that
+  share most of these; that they share fewer than asked for, and a link may be missed, has a
+  probability under one in a million. Lists of very common shingles are scanned only for sets that
   mostly consist of such shingles; other sets share enough of the rest.
 
 The boundary between small and large is where the keys cost least, estimated from the
@@ -18,7 +18,7 @@ Within a list, not all pairs are formed. In each round, every class is compared
 pivot of its lists that is not yet in its component, and components grow by the links found.
 When the pairs left between components are few for the length of the lists, or few
 pivots link, all of them are compared. So groups of copies cost about as many comparisons as they
-have members, and no link is lost.
+have members, without a limit on partners.
 """
 
 from __future__ import annotations
