@@ -14,11 +14,12 @@ order that all sets share. Two classes link when their Jaccard similarity is 0.7
 The boundary between small and large is where the keys cost least, estimated from the
 numbers of sets by size and the measured length of the lists.
 
-Within a list, not all pairs are formed. In each round, every class is compared with one
-pivot of its lists that is not yet in its component, and components grow by the links found.
-When the pairs left between components are few for the length of the lists, or few
-pivots link, all of them are compared. So groups of copies cost about as many comparisons as they
-have members, without a limit on partners.
+Every class is first compared with the most typical member of its lists, which joins most
+groups of copies at the cost of one comparison for each member; further rounds with other
+members follow while many of them link. What is left between components is compared in full:
+in short lists pair by pair, if the two share enough of their samples, and in long ones in cells
+of bounded size, where one matrix product counts the shared shingles of all members. A cell
+returns only the links that hold its components together, so results grow with the members.
 """
 
 from __future__ import annotations
@@ -38,8 +39,10 @@ PERCENT = 75
 WIDTH = 5
 SAMPLE = 48
 COMMON = 64  # sets in the list of a common shingle
-PAIRS_PER_ENTRY = 4  # so many pairs between components are compared at once
-MIN_SUCCESS = 0.1  # share of comparisons with pivots that must find links for another round
+COMMON_LISTS = 12  # lists of common shingles that hold a set; linked sets share one but for a chance of 1e-6
+MIN_SUCCESS = 0.3  # share of comparisons with pivots that must find links for another round
+CELL_SETS = 600
+CELL_SHINGLES = 150_000
 FILTER_SLOTS = 1 << 23
 
 
@@ -131,9 +134,11 @@ def size_boundary(classes: DataFrame) -> int:
 
 
 def inverted_lists(classes: DataFrame, boundary: int) -> DataFrame:
-    """(key, cls, n, needed) of the lists to scan; every two linked classes are in one list at least.
+    """(key, cls, n, long, shared, needed) of the lists to scan; linked classes are in one list at least.
 
-    `needed` is the number of lists in which a large set meets one that it links with.
+    `long` tells lists of more than COMMON sets, `shared` is the number of a set's shingles that
+    other sets have, and `needed` the number of short lists in which a large set meets one
+    that it links with, unless they meet in a long one.
     """
     small = F.col("n") <= boundary
     prefix = (F.col("n") - _shared_needed(F.col("n")) + 2).cast("int")
@@ -146,17 +151,20 @@ def inverted_lists(classes: DataFrame, boundary: int) -> DataFrame:
     lengths = entries.groupBy("key", "subset").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
     own = Window.partitionBy("cls")  # a class has a bounded number of keys
     sample = F.least("n", F.lit(SAMPLE))
-    shared = (
+    long = F.col("length") > COMMON
+    counted = (
         entries.join(lengths, ["key", "subset"])
+        .withColumn("long", long)
         .withColumn("shared", F.count_if(~F.col("subset")).over(own))
-        .withColumn("common", F.count_if(~F.col("subset") & (F.col("length") > COMMON)).over(own))
+        .withColumn("common", F.count_if(~F.col("subset") & F.col("long")).over(own))
+        .withColumn("place", F.count_if(~F.col("subset") & F.col("long")).over(own.orderBy(F.col("key") < 0, "key")))
     )
     # A set that has a partner shares about three quarters of its sample with it.
     partner = F.col("shared") >= 0.4 * sample
-    listed = (F.col("length") <= COMMON) | (F.col("common") > sample / 3)
-    left_out = F.when(F.col("common") > sample / 3, F.lit(0)).otherwise(F.col("common"))
-    kept = shared.filter(F.col("subset") | (partner & listed))
-    return kept.select("key", "cls", "n", (0.4 * sample - left_out).alias("needed"))
+    mostly_common = F.col("common") > sample / 3
+    listed = ~F.col("long") | (mostly_common & (F.col("place") <= COMMON_LISTS))
+    needed = F.when(mostly_common, sample / 6).otherwise(0.4 * sample - F.col("common"))
+    return counted.filter(F.col("subset") | (partner & listed)).select("key", "cls", "n", "long", "shared", needed.alias("needed"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -181,15 +189,61 @@ def _may_link(n: Column, m: Column) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT
 
 
+def _spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect the same sets as all links among them do, one less than members."""
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, column = owner[times[column] > 1], (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared, width = np.zeros((len(sets), len(sets)), np.float32), 2048
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        low, high = np.searchsorted(column, [first, first + width])
+        has = np.zeros((len(sets), width), np.float32)
+        has[owner[low:high], column[low:high] - first] = 1
+        shared += has @ has.T
+    linked = 100 * shared >= PERCENT * (sizes[:, None] + sizes[None, :] - shared)
+    waiting, links = np.ones(len(sets), bool), []
+    for root in range(len(sets)):
+        if waiting[root]:
+            waiting[root], reached = False, [root]
+            for node in reached:
+                found = np.flatnonzero(linked[node] & waiting)
+                waiting[found] = False
+                reached += found.tolist()
+                links += [(node, other) for other in found.tolist()]
+    return links
+
+
+def _links_in_cells(members: DataFrame, cores: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) within long lists that have more than one component.
+
+    A list is dealt into blocks, and every two blocks meet in a cell, so no task holds a whole list.
+    """
+    mixed = members.join(cores.select("key"), "key", "left_semi")
+    weight = F.greatest(F.count(F.lit(1)) / CELL_SETS, F.sum("n") / CELL_SHINGLES)
+    blocks = mixed.groupBy("key").agg(F.ceil(weight).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("cls"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("block")) | (F.col("blocks") == 1))
+    cells = mixed.join(blocks, "key").withColumn("block", block).select("key", "cls", "block", F.explode(others).alias("other"))
+    filled = cells.join(sets, "cls").select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "cls", "shingles")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        links = _spanning_links([np.frombuffer(v.as_buffer(), np.uint64) for v in cell["shingles"]])
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        cls = cell["cls"].to_numpy()
+        return pa.table({"a": cls[ends[:, 0]], "b": cls[ends[:, 1]]})
+
+    return filled.groupBy("key", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
 def linked_components(lists: DataFrame, sets: DataFrame, boundary: int) -> DataFrame:
     """(node, component) of the classes that link with others."""
-    entries, rounds, links = lists.count(), 0, None
+    links, rounds = None, 0
     members = lists.withColumn("label", F.col("cls"))
     while True:
-        cores = checkpointed(_list_cores(members))
-        left = cores.agg(F.sum(F.col("members") * F.col("outside"))).first()[0] or 0
-        if left <= PAIRS_PER_ENTRY * entries:
-            break
         tested = checkpointed(_pivot_pairs(members, rounds))
         found = checkpointed(verified(tested, sets))
         links = found if links is None else links.union(found)
@@ -197,11 +251,13 @@ def linked_components(lists: DataFrame, sets: DataFrame, boundary: int) -> DataF
         labels = components.select(F.col("node").alias("cls"), F.col("component").alias("label"))
         members = lists.join(labels, "cls", "left").withColumn("label", F.coalesce("label", "cls"))
         rounds += 1
-        if found.count() < MIN_SUCCESS * tested.count():
-            cores = checkpointed(_list_cores(members))
+        if found.count() <= MIN_SUCCESS * tested.count():
             break
-    rest = checkpointed(verified(_pairs_between_components(members, cores, boundary), sets))
-    return _components(rest if links is None else links.union(rest))
+    members = checkpointed(members)
+    cores = checkpointed(_list_cores(members))
+    pairs = verified(_pairs_between_components(members.filter("not long"), cores, boundary), sets)
+    cells = _links_in_cells(members.filter("long"), cores, sets)
+    return _components(links.union(pairs).union(cells))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -209,19 +265,21 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _list_cores(members: DataFrame) -> DataFrame:
-    """Lists with more than one component: the largest one, and how many members it has outside."""
+    """(key, core): lists with more than one component, and the largest one of each."""
     shares = members.groupBy("key", "label").agg(F.count(F.lit(1)).alias("size"))
-    cores = shares.groupBy("key").agg(F.max(F.struct("size", "label")).alias("core"), F.sum("size").alias("members"))
-    cores = cores.select("key", F.col("core.label").alias("core"), "members", (F.col("members") - F.col("core.size")).alias("outside"))
-    return cores.filter("outside > 0")
+    cores = shares.groupBy("key").agg(F.max(F.struct("size", "label")).alias("core"), F.count(F.lit(1)).alias("components"))
+    return cores.filter("components > 1").select("key", F.col("core.label").alias("core"))
 
 
-def _pivot_pairs(members: DataFrame, seed: int) -> DataFrame:
+def _pivot_pairs(members: DataFrame, round_no: int) -> DataFrame:
     """(a, b): each class with that pivot of its lists which it meets most often, in another component.
 
-    The pivot's component is the same for many lists; the member that stands for it differs.
+    First, the pivot of a list is the member that has most in common with others: the text
+    that the rest were copied from, or one close to it. Later it is any member of one component,
+    the same component for many lists.
     """
-    order = F.struct(F.xxhash64("label", F.lit(seed)).alias("x"), F.xxhash64("cls", F.lit(seed)).alias("y"), "cls", "n", "label")
+    typical = -F.col("shared") if round_no == 0 else F.xxhash64("label", F.lit(round_no))
+    order = F.struct(typical.alias("x"), F.xxhash64("cls", F.lit(round_no)).alias("y"), "cls", "n", "label")
     pivots = members.groupBy("key").agg(F.min(order).alias("pivot")).select(
         "key", F.col("pivot.cls").alias("b"), F.col("pivot.n").alias("m"), F.col("pivot.label").alias("other")
     )
