@@ -257,7 +257,7 @@ def linked_components(lists: DataFrame, sets: DataFrame, boundary: int) -> DataF
     cores = checkpointed(_list_cores(members))
     pairs = verified(_pairs_between_components(members.filter("not long"), cores, boundary), sets)
     cells = _links_in_cells(members.filter("long"), cores, sets)
-    return _components(links.union(pairs).union(cells))
+    return _components(links.union(checkpointed(pairs.union(cells))))
 
 
 def _components(links: DataFrame) -> DataFrame:
