@@ -41,8 +41,8 @@ SAMPLE = 48
 COMMON = 64  # sets in the list of a common shingle
 COMMON_LISTS = 12  # lists of common shingles that hold a set; linked sets share one but for a chance of 1e-6
 MIN_SUCCESS = 0.3  # share of comparisons with pivots that must find links for another round
-CELL_SETS = 600
-CELL_SHINGLES = 150_000
+CELL_SETS = 1200
+CELL_SHINGLES = 300_000
 FILTER_SLOTS = 1 << 23
 
 
