@@ -2,7 +2,9 @@
 
 Seeds are runs of SEED_WORDS words whose hash is the lowest among their neighbors, so any two
 copies of a passage of SEED_WORDS + WINDOW - 1 words share one. Each seed is joined with the
-first document that has it, which keeps the matches of a passage in proportion to its copies.
+first document that has it, which keeps the matches of a passage in proportion to its copies,
+and with the first that also has the same MIN_WORDS words from there on. So a passage of
+MIN_WORDS + WINDOW - 1 equal words is found in every copy, however many texts have parts of it.
 The seeds that a document shares with another one are chained: a chain rises in both texts,
 earns a point per word covered and pays for gaps. A Fenwick tree gives the best chain to
 extend in logarithmic time. The words between the seeds of a chain are aligned by their
@@ -19,19 +21,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchcraft.llm.corpus import checkpointed, read_corpus
-from batchcraft.llm.shingles import hashed_words, windows
+from batchcraft.llm.shingles import hashed_words, mix, windows
 
 SEED_WORDS = 8
 WINDOW = 16
-MIN_WORDS = 40
+MIN_WORDS = 36
 MAX_GAP = 40  # words between two seeds of a chain
 GAP_COST = 0.2  # per word by which the gaps in the two texts differ, or that no seed covers
 MIN_AGREEMENT = 0.8
 
 
+def _passage_hashes(runs: np.ndarray, at: np.ndarray) -> pa.Array:
+    """A hash of the MIN_WORDS words from each position on, made of the runs that cover them."""
+    last = MIN_WORDS - SEED_WORDS
+    inside = at + last < len(runs)
+    total = np.zeros(len(at), np.uint64)
+    for step in [*range(0, last, SEED_WORDS), last]:
+        total = mix(total + runs[np.minimum(at + step, len(runs) - 1)])
+    return pa.array(total.view(np.int64), mask=~inside)
+
+
 def seeds(documents: DataFrame) -> DataFrame:
-    """(doc_id, seed, at, words): sampled word runs with their position.
+    """(doc_id, seed, at, passage, words): sampled word runs with their position.
 
+    `passage` is a hash of the MIN_WORDS words from the run's first on, null near a text's end.
     `words` are one-byte hashes of the WINDOW words before the run and after it, by which
     matches are aligned.
     """
@@ -39,7 +52,7 @@ def seeds(documents: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, limits in hashed_words(batch["text"]):
-                ids, found, places, around = [], [], [], []
+                ids, found, places, passages, around = [], [], [], [], []
                 for row, (start, stop) in enumerate(zip(limits[:-1].tolist(), limits[1:].tolist(), strict=True)):
                     runs = windows(hashes[start:stop], SEED_WORDS)
                     if not len(runs):
@@ -51,18 +64,20 @@ def seeds(documents: DataFrame) -> DataFrame:
                     ids.append(np.full(len(at), row + first))
                     found.append(runs[at])
                     places.append(at)
+                    passages.append(_passage_hashes(runs, at))
                     around += [(words[max(0, a - WINDOW) : a].tobytes(), words[a + SEED_WORDS : a + SEED_WORDS + WINDOW].tobytes()) for a in at.tolist()]
                 if ids:
                     columns = [
                         batch["doc_id"].take(pa.array(np.concatenate(ids))).cast(pa.int64()),
                         pa.array(np.concatenate(found).view(np.int64)),
                         pa.array(np.concatenate(places).astype(np.int32)),
+                        pa.concat_arrays(passages),
                         pa.array([before + after for before, after in around], pa.binary()),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "at", "words"])
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "at", "passage", "words"])
 
     texts = documents.filter("doc_id is not null").select("doc_id", "text")
-    return texts.mapInArrow(rows, "doc_id bigint, seed bigint, at int, words binary")
+    return texts.mapInArrow(rows, "doc_id bigint, seed bigint, at int, passage bigint, words binary")
 
 
 class _Best:
@@ -138,8 +153,13 @@ def _words_between(seed: tuple[int, bytes], following: tuple[int, bytes]) -> np.
     return np.concatenate([after, before[len(before) - missing :]])
 
 
-def aligned_regions(here: list[tuple[int, bytes]], there: list[tuple[int, bytes]]) -> list[tuple[int, int, int, int, float]]:
-    """(start, end, other start, other end, agreement) in words, from matched seeds of two texts."""
+def aligned_regions(
+    here: list[tuple[int, bytes]], there: list[tuple[int, bytes]], equal: list[int]
+) -> list[tuple[int, int, int, int, float]]:
+    """(start, end, other start, other end, agreement) in words, from matched seeds of two texts.
+
+    `equal` is the number of words known to be equal from each seed's first on.
+    """
     order = sorted(range(len(here)), key=lambda i: (here[i][0], there[i][0]))
     matches = [(here[i][0], there[i][0]) for i in order]
     found = []
@@ -154,6 +174,7 @@ def aligned_regions(here: list[tuple[int, bytes]], there: list[tuple[int, bytes]
             n = min(len(x), len(y))
             differ = np.flatnonzero(x[:n] != y[:n])
             reach.append(int(differ[0]) if len(differ) else n)
+        reach[1] = max(reach[1], max(matches[i][0] + equal[order[i]] for i in chain) - end)
         agreed = sum(reach) + SEED_WORDS
         for i, j in zip(chain, chain[1:], strict=False):
             gaps = matches[j][0] - matches[i][0], matches[j][1] - matches[i][1]
@@ -171,25 +192,36 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """(doc_id, other_id, start, end, other_start, other_end, agreement): passages shared by two documents.
 
     Positions count words. `other_id` is the smallest id among the documents that have the
-    passage's seeds, so every copy but the first has a row, and the first one is named in
+    passage's seeds, or MIN_WORDS words in a row of it, so every copy but the first has a row, and the first one is named in
     them. Null ids, null and short texts have no rows; repeated rows count once.
     """
     found = seeds(documents)
     first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    shared = first.filter("first.doc_id < last").select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
+    shared = first.filter("first.doc_id < last").select("seed", "first")
     rows = checkpointed(found.join(shared, "seed"))
-    firsts = rows.filter("doc_id = other_id and at = other_at").select("seed", F.col("words").alias("other_words")).dropDuplicates(["seed"])
-    matches = rows.filter("doc_id > other_id").join(firsts, "seed")
-    here, there = F.struct("at", "words"), F.struct(F.col("other_at").alias("at"), F.col("other_words").alias("words"))
+    # Where the first text with the longer run is another one, the seed is joined with that one too.
+    same = rows.filter("passage is not null").groupBy("seed", "passage").agg(
+        F.min(F.struct("doc_id", "at")).alias("same"), F.max("doc_id").alias("last"), F.first("first").alias("first")
+    )
+    same = checkpointed(same.filter("same != first and same.doc_id < last").select("seed", "passage", F.col("same").alias("first")))
+    rows = rows.unionByName(rows.drop("first").join(same, ["seed", "passage"]))
+    firsts = rows.filter("doc_id = first.doc_id and at = first.at").select(
+        "seed", "first", F.col("passage").alias("other_passage"), F.col("words").alias("other_words")
+    )
+    matches = rows.filter("doc_id > first.doc_id").join(firsts.dropDuplicates(["seed", "first"]), ["seed", "first"])
+    here, there = F.struct("at", "words"), F.struct(F.col("first.at").alias("at"), F.col("other_words").alias("words"))
+    equal = F.when(F.col("passage") == F.col("other_passage"), MIN_WORDS).otherwise(SEED_WORDS).alias("equal")
     # A group is bounded by one document's seeds.
-    pairs = matches.groupBy("doc_id", "other_id").agg(F.collect_set(F.struct(here.alias("here"), there.alias("there"))).alias("seeds"))
+    pairs = matches.groupBy("doc_id", F.col("first.doc_id").alias("other_id")).agg(
+        F.collect_set(F.struct(here.alias("here"), there.alias("there"), equal)).alias("seeds")
+    )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, other_id, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "other_id", "seeds")), strict=True):
                 sides = [[(s[side]["at"], s[side]["words"]) for s in own] for side in ("here", "there")]
-                rows += [(doc_id, other_id, *region) for region in aligned_regions(*sides)]
+                rows += [(doc_id, other_id, *region) for region in aligned_regions(*sides, [s["equal"] for s in own])]
             if rows:
                 types = [pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.float64()]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
@@ -197,7 +229,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     names = ["doc_id", "other_id", "start", "end", "other_start", "other_end", "agreement"]
     schema = "doc_id bigint, other_id bigint, start int, end int, other_start int, other_end int, agreement double"
-    return pairs.filter(F.size("seeds") > 1).mapInArrow(align, schema)
+    enough = (F.size("seeds") > 1) | (F.col("seeds")[0]["equal"] == MIN_WORDS)
+    return pairs.filter(enough).mapInArrow(align, schema)
 
 
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
