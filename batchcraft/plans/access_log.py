@@ -22,6 +22,7 @@ from batchcraft.operators.ranking import top_k
 from batchcraft.operators.sessions import sessionize
 from batchcraft.operators.sketches import heavy_hitters
 from batchcraft.session import output_dir
+from batchcraft.sources.storage import exists
 from batchcraft.sources.tables import distinct_posts, read_table
 
 REQUEST_COLUMNS = [
@@ -79,7 +80,7 @@ def write_requests(reqs: DataFrame, path: str) -> None:
     """Write request rows partitioned by event_date. Dynamic partition overwrite
     replaces exactly the days being written, so a rerun never duplicates a day."""
     (
-        reqs.repartition("event_date")
+        reqs.hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
@@ -453,7 +454,8 @@ class RequestTable:
     `root`/requests and invalid lines under `root`/quarantine/received_date=<day>.
 
     A run adds the valid lines of its received days whose (file_name, byte_offset) the
-    table lacks and rewrites the quarantine of those days, so repeating a run adds
+    table lacks and rewrites the quarantine of those days, without lines that another day's
+    quarantine holds, so repeating a run adds
     nothing and rewrites the same quarantine: reruns after a failure are safe."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -461,12 +463,6 @@ class RequestTable:
         self.root = root.rstrip("/")
         self.path = f"{self.root}/requests"
 
-    def _existing(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
-
     def add_received(self, raw: DataFrame, first_day, last_day) -> list:
         """Add the lines received from `first_day` to `last_day` (inclusive); returns the
         event dates of the valid lines received in that range."""
@@ -478,19 +474,23 @@ class RequestTable:
         invalid = lines.filter(~F.col("p.valid")).select(
             "file_name", "byte_offset", "line", F.to_date("received_at").alias("received_date")
         )
+        if exists(self.spark, f"{self.root}/quarantine"):
+            earlier = self.spark.read.schema(invalid.schema).parquet(f"{self.root}/quarantine")
+            earlier = earlier.filter(~F.col("received_date").between(F.lit(first_day), F.lit(last_day)))
+            invalid = invalid.join(earlier.select("file_name", "byte_offset"), ["file_name", "byte_offset"], "left_anti")
         (
             invalid.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("received_date")
             .parquet(f"{self.root}/quarantine")
         )
-        existing = self._existing()
         new = valid
-        if existing is not None:
+        if exists(self.spark, self.path):
+            existing = self.spark.read.schema(valid.schema).parquet(self.path)
             files = valid.select("file_name").distinct()
             known = existing.select("file_name", "byte_offset").join(files, "file_name", "left_semi")
             new = valid.join(known, ["file_name", "byte_offset"], "left_anti")
-        new.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(self.path)
+        new.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(self.path)
         dates = [r[0] for r in valid.select("event_date").distinct().collect()]
         valid.unpersist()
         return dates

@@ -7,7 +7,6 @@ only after the write commits, so a reader sees the old or the new table, never a
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from batchcraft.functions.cleaning import country_or_unknown, normalized_country
 from batchcraft.functions.text import nfc
 from batchcraft.operators.ordering import sorted_checkpoint, with_position
 from batchcraft.session import output_dir
+from batchcraft.sources.storage import publish
 from batchcraft.sources.tables import read_table
 
 ACCOUNT_COLUMNS = [
@@ -131,24 +131,17 @@ def merge_changes(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def publish(df: DataFrame, table_root: str) -> str:
-    """Write `df` as a new version folder under `table_root` and return its path. The
-    folder name is new for every run, so a reader of an earlier version is never
-    disturbed, and readers switch to the new version only after the write commits."""
-    path = f"{table_root}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def account_snapshot_merge(spark: SparkSession, snapshot: DataFrame, updates: DataFrame, out: str) -> DataFrame:
-    """Apply the change feed and publish the current accounts table under `out`.
+    """Apply the change feed and publish the accounts as the current version under `out`.
+
+    Readers find it by `current_version`, and see the old table or the new one.
 
     Running it again with the same changes on its own result changes nothing: the
     result of a change depends only on the last change per account and on whether the
     account was absent before it, which replaying the same changes leaves as it was.
     """
-    path = publish(merge_changes(snapshot, updates), out)
-    return spark.read.parquet(path).select(*ACCOUNT_COLUMNS)
+    version = publish(out, {"accounts": merge_changes(snapshot, updates)})
+    return spark.read.parquet(f"{version}/accounts").select(*ACCOUNT_COLUMNS)
 
 
 def account_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def ingest_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def forum_posts_ingest(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     accepted, rejected = ingest_posts(first_per_key(raw, ["post_id"]))
     (
-        accepted.repartition("created_month")
+        accepted.hint("rebalance", "created_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("created_month")
@@ -200,18 +200,22 @@ NO_TAG = "_none"
 
 
 def posts_by_tag_folders(spark: SparkSession, posts: DataFrame, out: str) -> DataFrame:
-    """Write each question once under every one of its tags (untagged ones under
-    '_none') as Hive-style folders tag=<name>. Spark escapes characters that are unsafe
-    in a path and unescapes them on read; the tag is read back as a string, so names
-    that look like numbers or dates stay exactly as written. Returns (tag, written)
-    counted from the written folders."""
-    tags = tag_set(F.col("tags"))
-    rows = questions_of(posts).withColumn(
-        "tag", F.explode(F.when(F.size(tags) > 0, tags).otherwise(F.array(F.lit(NO_TAG))))
-    )
-    rows.select(*EXPORT_COLUMNS, "tag").repartition("tag").write.mode("overwrite").partitionBy("tag").parquet(out)
+    """Write each question once under every one of its tags as Hive-style folders tag=<name>.
+
+    Untagged questions are under '_none'. A tag name that starts with an underscore has one
+    more in the folder's name, so it cannot meet '_none'. Spark escapes characters that are
+    unsafe in a path and unescapes them on read; the tag is read back as a string, so names
+    that look like numbers or dates stay exactly as written. Empty names are no tags.
+    Returns (tag, written) counted from the written folders, '_none' for untagged questions.
+    """
+    tags = F.filter(tag_set(F.col("tags")), lambda t: t != "")
+    folders = F.transform(tags, lambda t: F.when(t.startswith("_"), F.concat(F.lit("_"), t)).otherwise(t))
+    rows = questions_of(posts).withColumn("tag", F.explode(F.when(F.size(tags) > 0, folders).otherwise(F.array(F.lit(NO_TAG)))))
+    rows.select(*EXPORT_COLUMNS, "tag").hint("rebalance", "tag").write.mode("overwrite").partitionBy("tag").parquet(out)
     written = spark.read.schema(SCHEMAS["forum_posts"] + ", tag string").parquet(out)
-    return written.groupBy("tag").agg(F.count(F.lit(1)).alias("written"))
+    counts = written.groupBy("tag").agg(F.count(F.lit(1)).alias("written"))
+    return counts.withColumn("tag", F.regexp_replace("tag", "^__", "_"))
+
 
 
 def reputation_bloom_filter(posts: DataFrame, accounts: DataFrame, min_reputation: int = 1000) -> DataFrame:

@@ -56,7 +56,7 @@ def weather_ingest(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     lines under `out`/quarantine; a rerun replaces the years it writes."""
     (
         observations(raw)
-        .repartition("year")
+        .hint("rebalance", "year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
@@ -210,10 +210,10 @@ def temperature_trend(raw: DataFrame, min_years: int = 5) -> DataFrame:
     )
 
 
-def monthly_profiles(raw: DataFrame, min_months: int = 8) -> DataFrame:
+def monthly_profiles(raw: DataFrame) -> DataFrame:
     """(station_id, profile): mean valid temperature per calendar month, all years
-    together, for stations with readings in at least `min_months` months; a month
-    without readings takes the mean of the station's other months."""
+    together, for every station with a reading; a month without readings takes the mean
+    of the station's other months."""
     per_month = readings(raw).groupBy("station_id", F.month("observed_at").alias("month")).agg(
         F.avg("air_temp_c").alias("t")
     )
@@ -221,7 +221,7 @@ def monthly_profiles(raw: DataFrame, min_months: int = 8) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("month", "t"))).alias("m"), F.avg("t").alias("fill")
     )
     profile = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda mo: F.coalesce(F.try_element_at("m", mo), F.col("fill")))
-    return grouped.filter(F.size("m") >= min_months).select("station_id", profile.alias("profile"))
+    return grouped.select("station_id", profile.alias("profile"))
 
 
 def station_climate_clusters(raw: DataFrame, stations: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:

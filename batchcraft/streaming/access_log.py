@@ -38,14 +38,13 @@ from batchcraft.streaming.state import BatchFolders, VersionedTable
 SEEN_SCHEMA = "file_name string, byte_offset bigint, received_at timestamp_ntz, received_month date"
 
 
-def read_log_stream(spark: SparkSession, folder: str, pattern: str = "access_log*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The access log as a stream of the parquet files landing in `folder`."""
-    return (
-        spark.readStream.schema(SCHEMAS["access_log"])
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_log_stream(spark: SparkSession, folder: str, pattern: str = "access_log*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """The access log as a stream of the parquet files landing in `folder`.
+
+    A micro-batch takes all new files, or at most `files_per_batch` of them.
+    """
+    stream = spark.readStream.schema(SCHEMAS["access_log"]).option("pathGlobFilter", pattern)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(folder)
 
 
 def parse_new(lines: DataFrame) -> DataFrame:
@@ -58,9 +57,12 @@ def parse_new(lines: DataFrame) -> DataFrame:
 
 
 class LogStreamJob:
-    """Shared micro-batch handling: exact de-duplication of positions across batches."""
+    """Shared micro-batch handling: exact de-duplication of positions across batches.
+
+    Positions are forgotten `forget_after` their arrival, or never if that is None.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, forget_after: dt.timedelta = dt.timedelta(days=2)):
+    def __init__(self, spark: SparkSession, root: str, forget_after: dt.timedelta | None = dt.timedelta(days=2)):
         self.spark = spark
         self.root = root.rstrip("/")
         self.out = BatchFolders(spark, f"{self.root}/out")
@@ -71,10 +73,10 @@ class LogStreamJob:
         lo = lines.agg(F.min("received_at")).first()[0]
         if lo is None:
             return lines
-        since = lo - self.forget_after
-        seen = self.out.read("seen", SEEN_SCHEMA, before=batch_id).filter(
-            (F.col("received_month") >= F.lit(since.date().replace(day=1))) & (F.col("received_at") >= ntz(since))
-        )
+        seen = self.out.read("seen", SEEN_SCHEMA, before=batch_id)
+        if self.forget_after is not None:
+            since = lo - self.forget_after
+            seen = seen.filter((F.col("received_month") >= F.lit(since.date().replace(day=1))) & (F.col("received_at") >= ntz(since)))
         new = lines.join(seen.select("file_name", "byte_offset"), ["file_name", "byte_offset"], "left_anti")
         new = new.withColumn("received_month", F.trunc(F.to_date("received_at"), "month")).persist()
         self.out.write("seen", new.select("file_name", "byte_offset", "received_at", "received_month"), batch_id,
@@ -364,12 +366,13 @@ class SessionsJob(LogStreamJob):
 
 class UserActivityJob(LogStreamJob):
     """Per-user activity table upserted every batch: hits, first and last event time, and
-    the client address of the latest line (ties by the larger (file_name, byte_offset))."""
+    the client address of the latest line (ties by the larger (file_name, byte_offset)).
+    A line counts once, however late a copy of it arrives."""
 
     schema = "user_name string, hits bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, last_client_ip string, _last struct<t:timestamp_ntz,f:string,o:bigint>"
 
-    def __init__(self, spark: SparkSession, root: str, **kw):
-        super().__init__(spark, root, **kw)
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, forget_after=None)
         self.table_versions = VersionedTable(spark, f"{self.root}/users")
 
     @staticmethod

@@ -19,14 +19,10 @@ from batchcraft.sources.tables import SCHEMAS, read_table
 from batchcraft.streaming.state import BatchFolders, VersionedTable
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1, pattern: str | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
     """The parquet files of `table` landing in `folder`, as a stream."""
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", pattern or f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    stream = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern or f"{table}*.parquet")
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(folder)
 
 
 class FeedJob:

@@ -17,29 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+from batchcraft.sources.storage import complete_children
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Ids of the committed batch folders (those holding a _SUCCESS marker) under `path`."""
-    fs, _ = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    ids = []
-    for name in list_children(spark, path):
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    names = complete_children(spark, path)
+    return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith("batch="))
 
 
 class BatchFolders:
@@ -52,8 +36,8 @@ class BatchFolders:
 
     def write(self, name: str, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
         if partition_by:
-            # One file per partition value instead of one per task and value.
-            writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+            # Few files per partition value, but no task gets more than Spark's target size.
+            writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
         else:
             writer = df.write.mode("overwrite")
         writer.parquet(f"{self.path(name)}/batch={batch_id}")

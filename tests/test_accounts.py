@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from batchcraft.plans import accounts as AC
+from batchcraft.sources.storage import current_version
 from batchcraft.sources.tables import read_table
 
 VALUES = ["user_name", "email", "display_name", "country", "reputation"]
@@ -101,3 +102,13 @@ def test_clean_counts_fixes(spark, odd):
         fixes = sum(a != b for a, b in [(email, s["email"]), (name or None, s["display_name"]),
                                          (country, s["country"]), (birth, s["birth_year"])])
         assert r["fixes"] == fixes
+
+
+def test_readers_find_the_merged_accounts(spark, odd, tmp_path):
+    out = str(tmp_path / "accounts")
+    snapshot, updates = read_table(spark, odd, "accounts").dropDuplicates(["account_id"]), read_table(spark, odd, "account_updates")
+    assert current_version(spark, out) is None
+    AC.account_snapshot_merge(spark, snapshot, updates.limit(0), out)
+    merged = AC.account_snapshot_merge(spark, snapshot, updates, out)
+    current = spark.read.parquet(current_version(spark, out) + "/accounts")
+    assert current.exceptAll(merged).count() == 0 and current.count() == merged.count()

@@ -120,10 +120,10 @@ def test_total_order_positions(spark, sf001, tmp_path, raw_posts):
 def test_tag_folders_round_trip(spark, tmp_path):
     # Made-up questions whose tags are awkward folder names.
     rows = [
-        (1, "question", None, None, None, None, None, 1, 1, "t", "<a/b><C%><2024-01-01><x y>", "b", None),
+        (1, "question", None, None, None, None, None, 1, 1, "t", "<a/b><C%><2024-01-01><x y><><_old>", "b", None),
         (2, "question", None, None, None, None, None, 1, 1, "t", None, "b", None),
     ]
     df = spark.createDataFrame(rows, FO.SCHEMAS["forum_posts"])
     out = str(tmp_path / "tags")
     got = {r["tag"]: r["written"] for r in FO.posts_by_tag_folders(spark, df, out).collect()}
-    assert got == {"a/b": 1, "c%": 1, "2024-01-01": 1, "x y": 1, "_none": 1}
+    assert got == {"a/b": 1, "c%": 1, "2024-01-01": 1, "x y": 1, "_old": 1, "_none": 1}

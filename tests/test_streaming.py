@@ -1,5 +1,6 @@
 """Streaming jobs: fed in several files with a stop and restart, compared with batch results."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -131,6 +132,15 @@ def test_user_activity(spark, log_files, tmp_path, batch_requests):
     assert same(job.result(), want)
 
 
+def test_user_activity_counts_a_line_once_though_its_copy_is_late(spark, tmp_path):
+    # A made-up line that is received again three days later.
+    line = '10.0.0.1 - ann [01/Feb/2023:10:00:00 +0000] "GET /x HTTP/1.1" 200 5 "-" "-" 12'
+    job = S.UserActivityJob(spark, str(tmp_path / "job"))
+    for batch_id, day in enumerate([1, 4]):
+        job.handle(spark.createDataFrame([("f", 0, dt.datetime(2023, 2, day), line)], S.SCHEMAS["access_log"]), batch_id)
+    assert [r["hits"] for r in job.result().collect()] == [1]
+
+
 def test_account_feed_out_of_order(spark, odd, tmp_path):
     from batchcraft.plans.accounts import merge_changes
 
