@@ -41,12 +41,12 @@ def _passage_hashes(runs: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.array(total.view(np.int64), mask=~inside)
 
 
-def seeds(documents: DataFrame) -> DataFrame:
+def seeds(documents: DataFrame, surroundings: bool = True) -> DataFrame:
     """(doc_id, seed, at, passage, words): sampled word runs with their position.
 
     `passage` is a hash of the MIN_WORDS words from the run's first on, null near a text's end.
     `words` are one-byte hashes of the WINDOW words before the run and after it, by which
-    matches are aligned.
+    matches are aligned. Without `surroundings` they stay empty, which takes less time.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,14 +65,17 @@ def seeds(documents: DataFrame) -> DataFrame:
                     found.append(runs[at])
                     places.append(at)
                     passages.append(_passage_hashes(runs, at))
-                    around += [(words[max(0, a - WINDOW) : a].tobytes(), words[a + SEED_WORDS : a + SEED_WORDS + WINDOW].tobytes()) for a in at.tolist()]
+                    if surroundings:
+                        around += [words[max(0, a - WINDOW) : a].tobytes() + words[a + SEED_WORDS : a + SEED_WORDS + WINDOW].tobytes() for a in at.tolist()]
+                    else:
+                        around += [b""] * len(at)
                 if ids:
                     columns = [
                         batch["doc_id"].take(pa.array(np.concatenate(ids))).cast(pa.int64()),
                         pa.array(np.concatenate(found).view(np.int64)),
                         pa.array(np.concatenate(places).astype(np.int32)),
                         pa.concat_arrays(passages),
-                        pa.array([before + after for before, after in around], pa.binary()),
+                        pa.array(around, pa.binary()),
                     ]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "at", "passage", "words"])
 
@@ -196,7 +199,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     them. Null ids, null and short texts have no rows; repeated rows count once.
     """
     found = seeds(documents)
-    first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+    first = seeds(documents, surroundings=False).groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
     shared = first.filter("first.doc_id < last").select("seed", "first")
     rows = checkpointed(found.join(shared, "seed"))
     # Where the first text with the longer run is another one, the seed is joined with that one too.
