@@ -1,14 +1,16 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on the passages that
+Two zstandard dictionaries are trained, one on ordinary text and one on the words that
 set toxic text apart. A text is cut into short windows, and each is compressed twice: with
 the ordinary dictionary, and with the toxic one added to it. The bytes that the addition
-saves say how much a window resembles toxic text. How many windows save how much is turned
-into a probability by a logistic function, calibrated on labelled texts that the
-dictionaries have not seen.
+saves say how much a window resembles toxic text. A single short match in a window saves
+next to nothing, so the words that set toxic text apart are also counted. How many windows
+save how much, and the count, are turned into a probability by a logistic function,
+calibrated on labelled texts that the dictionaries have not seen.
 """
 
-from collections import Counter, defaultdict
+import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -28,8 +30,9 @@ LEVEL = 13
 ORDINARY_BYTES, TOXIC_BYTES = 32 * 1024, 4 * 1024
 SAVINGS = (2, 3, 4, 5, 6, 8)
 
-FRAGMENTS = range(4, 7)  # lengths
-MIN_SHARE, MIN_RATIO, MAX_FRAGMENTS, PER_TEXT = 0.01, 50, 64, 3
+FRAGMENTS = range(4, 8)  # lengths, with the blank before a word
+MIN_SHARE, MIN_RATIO, MAX_FRAGMENTS, PER_TEXT = 0.01, 5, 64, 3
+DEVIATIONS = 1.5  # standard deviations of a fragment's count
 
 
 def text_windows(text: str) -> list[bytes]:
@@ -43,31 +46,43 @@ def text_windows(text: str) -> list[bytes]:
     return windows
 
 
-def _fragments(text: str) -> set[str]:
-    return {w[i : i + n] for w in set(text.split()) for n in FRAGMENTS for i in range(len(w) - n + 1)}
+def _repeated_fragments(text: str) -> set[str]:
+    """The fragments that two words of a text or more have; a blank stands for a word's start."""
+    once, again = set(), set()
+    for word in text.split():
+        own = {f" {word}"[i : i + n] for n in FRAGMENTS for i in range(len(word) + 2 - n)}
+        again |= own & once
+        once |= own
+    return again
 
 
 def distinctive_fragments(toxic: Sequence[str], ordinary: Sequence[str]) -> list[str]:
-    """Few word fragments that are frequent in toxic texts, rare in ordinary ones, and cover the toxic texts.
+    """Few word fragments that recur within toxic texts, seldom within ordinary ones, and cover the toxic texts.
 
-    The fragment in most texts comes first; a text that has PER_TEXT of those chosen no longer counts.
+    Many ordinary texts may have such a word once, so only texts with two or more count. A
+    fragment weighs the number of its toxic texts times the logarithm of how much more
+    frequent it is in them. The heaviest comes first; a text that has PER_TEXT of those
+    chosen no longer counts.
     """
-    seen = Counter()
-    for text in toxic:
-        seen.update(_fragments(text))
+    own = [_repeated_fragments(text) for text in toxic]
+    seen = Counter(f for fragments in own for f in fragments)
     least = max(2, MIN_SHARE * len(toxic))
     frequent = {f for f, n in seen.items() if n >= least}
     usual = Counter()
     for text in ordinary:
-        usual.update(_fragments(text) & frequent)
-    telling = {f for f in frequent if seen[f] / len(toxic) > MIN_RATIO * (usual[f] + 0.5) / (len(ordinary) + 1)}
-    having, needed = defaultdict(set), [PER_TEXT] * len(toxic)
-    for i, text in enumerate(toxic):
-        for fragment in _fragments(text) & telling:
+        usual.update(_repeated_fragments(text) & frequent)
+    # The toxic texts count less their deviation, so that a few chance repeats are no signal.
+    surely = {f: seen[f] - DEVIATIONS * seen[f] ** 0.5 for f in frequent}
+    ratios = {f: surely[f] / len(toxic) * (len(ordinary) + 1) / (usual[f] + 0.5) for f in frequent}
+    weights = {f: float(np.log(r)) for f, r in ratios.items() if r > MIN_RATIO}
+    having: dict[str, set[int]] = {f: set() for f in weights}
+    for i, fragments in enumerate(own):
+        for fragment in fragments & weights.keys():
             having[fragment].add(i)
+    needed = [PER_TEXT] * len(toxic)
     chosen: list[str] = []
     while having and len(chosen) < MAX_FRAGMENTS:
-        best = max(having, key=lambda f: (len(having[f]), len(f), f))
+        best = max(having, key=lambda f: (len(having[f]) * weights[f], len(f), f))
         texts = having.pop(best)
         if len(texts) < least:
             break
@@ -93,14 +108,23 @@ class CompressionClassifier:
     """Dictionaries and calibration; picklable, since compressors are made where they are used."""
 
     def __init__(self, toxic: Sequence[str], ordinary: Sequence[str]):
-        fragments = distinctive_fragments(toxic, ordinary)
-        passages = [" ".join(w for w in dict.fromkeys(t.split()) if any(f in w for f in fragments)) for t in toxic]
+        self.fragments = distinctive_fragments(toxic, ordinary)
+        passages = [" ".join(w for w in dict.fromkeys(t.split()) if any(f in f" {w}" for f in self.fragments)) for t in toxic]
         self.ordinary = _dictionary([w for t in ordinary for w in text_windows(t)][:60_000], ORDINARY_BYTES)
         self.toxic = _dictionary([f" {p} ".encode() for p in passages if p], TOXIC_BYTES)
-        self.weights = np.zeros(len(SAVINGS) + 2)
+        self.weights = np.zeros(len(SAVINGS) + 4)
+
+    def telling_words(self, text: str) -> int:
+        """How many fragments that set toxic text apart are in a text, without overlaps."""
+        spaced = " " + " ".join(text.lower().split())
+        own = [f for f in self.fragments if f in spaced]
+        return len(re.findall("|".join(map(re.escape, own)), spaced)) if own else 0
 
     def measures(self, texts: Iterator[str]) -> np.ndarray:
-        """For each text, logarithms of how many windows save at least so many bytes, and of all windows."""
+        """For each text, logarithms of how many windows save at least so many bytes, of all windows and of telling words.
+
+        The last measure is whether there are two telling words or more.
+        """
 
         def compressor(content: bytes) -> zstd.ZstdCompressor:
             options = {"format": zstd.FORMAT_ZSTD1_MAGICLESS, "write_content_size": 0, "write_checksum": 0, "write_dict_id": 0}
@@ -113,8 +137,9 @@ class CompressionClassifier:
         rows = []
         for text in texts:
             saved = np.array([len(plain.compress(w)) - len(added.compress(w)) for w in text_windows(text)] or [0])
-            rows.append([1.0, *(np.log1p((saved >= s).sum()) for s in SAVINGS), np.log1p(len(saved))])
-        return np.array(rows).reshape(-1, len(SAVINGS) + 2)
+            telling = self.telling_words(text)
+            rows.append([1.0, *(np.log1p((saved >= s).sum()) for s in SAVINGS), np.log1p(len(saved)), np.log1p(telling), telling > 1])
+        return np.array(rows, float).reshape(-1, len(self.weights))
 
     def calibrate(self, toxic: Sequence[str], ordinary: Sequence[str], ridge: float = 1e-3) -> None:
         """Fit the logistic function by Newton's method, then move it so that THRESHOLD separates best.
