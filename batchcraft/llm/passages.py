@@ -6,9 +6,9 @@ first document that has it, which keeps the matches of a passage in proportion t
 and with the first that also has the same MIN_WORDS words from there on. So a passage of
 MIN_WORDS + WINDOW - 1 equal words is found in every copy, however many texts have parts of it.
 The seeds that a document shares with another one are chained: a chain rises in both texts,
-earns a point per word covered and pays for gaps. A Fenwick tree gives the best chain to
-extend in logarithmic time. The words between the seeds of a chain are aligned by their
-hashes, and regions that agree in enough words are reported.
+earns a point per word covered and pays for gaps. Only the few matches within reach of a
+gap are looked at to find the best chain to extend. The words between the seeds of a chain
+are aligned by their hashes, and regions that agree in enough words are reported.
 """
 
 from __future__ import annotations
@@ -83,48 +83,25 @@ def seeds(documents: DataFrame, surroundings: bool = True) -> DataFrame:
     return texts.mapInArrow(rows, "doc_id bigint, seed bigint, at int, passage bigint, words binary")
 
 
-class _Best:
-    """A Fenwick tree for the highest (value, index) among the positions up to a given one."""
-
-    def __init__(self, size: int):
-        self.tree = [(-1e18, -1)] * (size + 1)
-
-    def add(self, position: int, value: tuple[float, int]) -> None:
-        position += 1
-        while position < len(self.tree):
-            self.tree[position] = max(self.tree[position], value)
-            position += position & -position
-
-    def up_to(self, position: int) -> tuple[float, int]:
-        best, position = (-1e18, -1), position + 1
-        while position:
-            best = max(best, self.tree[position])
-            position -= position & -position
-        return best
-
-
 def chains(matches: list[tuple[int, int]]) -> list[list[int]]:
     """Disjoint chains of matches (position here, position there), the best first.
 
-    Indexes refer to the sorted matches. A match extends the best chain that ends before
-    it in both texts, unless the gap is too long or costs more than the chain is worth.
+    Indexes refer to the sorted matches. A match extends the best chain that ends before it
+    in both texts and within MAX_GAP words, unless the gap costs more than the chain is worth.
     """
-    ranks = {p: i for i, p in enumerate(sorted({there for _, there in matches}))}
-    tree, scores, previous = _Best(len(ranks)), [0.0] * len(matches), [-1] * len(matches)
-    waiting: list[int] = []
+    reach = MAX_GAP + SEED_WORDS
+    scores, previous = [float(SEED_WORDS)] * len(matches), [-1] * len(matches)
+    near = 0  # the first match that is not too far behind
     for i, (here, there) in enumerate(matches):
-        while waiting and matches[waiting[0]][0] < here:
-            j = waiting.pop(0)
-            # The gap's cost is a difference of terms of both ends, so chains compare without it.
-            tree.add(ranks[matches[j][1]], (scores[j] + GAP_COST * sum(matches[j]) / 2, j))
-        scores[i] = SEED_WORDS
-        _, j = tree.up_to(ranks[there] - 1) if ranks[there] else (0.0, -1)
-        if j >= 0:
+        while here - matches[near][0] > reach:
+            near += 1
+        for j in range(near, i):
             gaps = here - matches[j][0], there - matches[j][1]
-            score = scores[j] + min(SEED_WORDS, *gaps) - GAP_COST * (sum(gaps) / 2 - min(SEED_WORDS, *gaps) + abs(gaps[0] - gaps[1]))
-            if max(gaps) <= MAX_GAP + SEED_WORDS and score > scores[i]:
-                scores[i], previous[i] = score, j
-        waiting.append(i)
+            if gaps[0] > 0 and 0 < gaps[1] <= reach:
+                covered = min(SEED_WORDS, *gaps)
+                score = scores[j] + covered - GAP_COST * (sum(gaps) / 2 - covered + abs(gaps[0] - gaps[1]))
+                if score > scores[i]:
+                    scores[i], previous[i] = score, j
     used, found = set(), []
     for i in sorted(range(len(matches)), key=lambda i: -scores[i]):
         chain = []
