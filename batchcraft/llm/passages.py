@@ -8,7 +8,8 @@ MIN_WORDS + WINDOW - 1 equal words is found in every copy, however many texts ha
 The seeds that a document shares with another one are chained: a chain rises in both texts,
 earns a point per word covered and pays for gaps. Only the few matches within reach of a
 gap are looked at to find the best chain to extend. The words between the seeds of a chain
-are aligned by their hashes, and regions that agree in enough words are reported.
+are aligned by their hashes, and regions that agree in enough words are reported. A chain
+that agrees in too few is split at its weakest gaps until its parts do.
 """
 
 from __future__ import annotations
@@ -143,28 +144,37 @@ def aligned_regions(
     order = sorted(range(len(here)), key=lambda i: (here[i][0], there[i][0]))
     matches = [(here[i][0], there[i][0]) for i in order]
     found = []
-    for chain in chains(matches):
-        (a, c), (b, d) = matches[chain[0]], matches[chain[-1]]
-        start, end, other, other_end = a, b + SEED_WORDS, c, d + SEED_WORDS
-        # Beyond the outer seeds, words are compared as long as they agree.
-        left = [np.frombuffer(side[order[chain[0]]][1], np.uint8)[: min(WINDOW, side[order[chain[0]]][0])][::-1] for side in (here, there)]
-        right = [np.frombuffer(side[order[chain[-1]]][1], np.uint8)[min(WINDOW, side[order[chain[-1]]][0]) :] for side in (here, there)]
-        reach = []
-        for x, y in (left, right):
-            n = min(len(x), len(y))
-            differ = np.flatnonzero(x[:n] != y[:n])
-            reach.append(int(differ[0]) if len(differ) else n)
-        reach[1] = max(reach[1], max(matches[i][0] + equal[order[i]] for i in chain) - end)
-        agreed = sum(reach) + SEED_WORDS
-        for i, j in zip(chain, chain[1:], strict=False):
+    for whole in chains(matches):
+        agreed, differing = [], []  # words from each seed's first to the next one's
+        for i, j in zip(whole, whole[1:], strict=False):
             gaps = matches[j][0] - matches[i][0], matches[j][1] - matches[i][1]
             parts = [_words_between(side[order[i]], side[order[j]]) for side in (here, there)]
             # A seed's words are equal; of the words up to the next one, those that align agree.
-            agreed += min(SEED_WORDS, *gaps) + (_agreeing(*parts) if len(parts[0]) and len(parts[1]) else 0)
-        start, other, end, other_end = start - reach[0], other - reach[0], end + reach[1], other_end + reach[1]
-        agreement = min(1.0, agreed / max(end - start, other_end - other))
-        if end - start >= MIN_WORDS and agreement >= MIN_AGREEMENT:
-            found.append((start, end, other, other_end, agreement))
+            agreed.append(min(SEED_WORDS, *gaps) + (_agreeing(*parts) if len(parts[0]) and len(parts[1]) else 0))
+            differing.append(max(gaps) - agreed[-1])
+        waiting = [(0, len(whole))]
+        while waiting:
+            first, stop = waiting.pop()
+            chain = whole[first:stop]
+            (a, c), (b, d) = matches[chain[0]], matches[chain[-1]]
+            start, end, other, other_end = a, b + SEED_WORDS, c, d + SEED_WORDS
+            # Beyond the outer seeds, words are compared as long as they agree.
+            left = [np.frombuffer(side[order[chain[0]]][1], np.uint8)[: min(WINDOW, side[order[chain[0]]][0])][::-1] for side in (here, there)]
+            right = [np.frombuffer(side[order[chain[-1]]][1], np.uint8)[min(WINDOW, side[order[chain[-1]]][0]) :] for side in (here, there)]
+            reach = []
+            for x, y in (left, right):
+                n = min(len(x), len(y))
+                differ = np.flatnonzero(x[:n] != y[:n])
+                reach.append(int(differ[0]) if len(differ) else n)
+            reach[1] = max(reach[1], max(matches[i][0] + equal[order[i]] for i in chain) - end)
+            start, other, end, other_end = start - reach[0], other - reach[0], end + reach[1], other_end + reach[1]
+            agreement = min(1.0, (sum(reach) + SEED_WORDS + sum(agreed[first : stop - 1])) / max(end - start, other_end - other))
+            if agreement < MIN_AGREEMENT and len(chain) > 1:
+                # The parts on both sides of the gap with the most differing words may still agree.
+                cut = max(range(first, stop - 1), key=differing.__getitem__) + 1
+                waiting += [(cut, stop), (first, cut)]
+            elif end - start >= MIN_WORDS and agreement >= MIN_AGREEMENT:
+                found.append((start, end, other, other_end, agreement))
     return found
 
 
