@@ -5,6 +5,8 @@ copies of a passage of SEED_WORDS + WINDOW - 1 words share one. Each seed is joi
 first document that has it, which keeps the matches of a passage in proportion to its copies,
 and with the first that also has the same MIN_WORDS words from there on. So a passage of
 MIN_WORDS + WINDOW - 1 equal words is found in every copy, however many texts have parts of it.
+Copies with edits closer than that meet by neighboring seeds: a document is joined by all its
+seeds with every document that is the first to have two of its seeds in a row.
 The seeds that a document shares with another one are chained: a chain rises in both texts,
 earns a point per word covered and pays for gaps. Only the few matches within reach of a
 gap are looked at to find the best chain to extend. The words between the seeds of a chain
@@ -43,8 +45,9 @@ def _passage_hashes(runs: np.ndarray, at: np.ndarray) -> pa.Array:
 
 
 def seeds(documents: DataFrame, surroundings: bool = True) -> DataFrame:
-    """(doc_id, seed, at, passage, words): sampled word runs with their position.
+    """(doc_id, seed, at, pair, passage, words): sampled word runs with their position.
 
+    `pair` is a hash of the run and the next sampled one, null for a text's last.
     `passage` is a hash of the MIN_WORDS words from the run's first on, null near a text's end.
     `words` are one-byte hashes of the WINDOW words before the run and after it, by which
     matches are aligned. Without `surroundings` they stay empty, which takes less time.
@@ -53,7 +56,7 @@ def seeds(documents: DataFrame, surroundings: bool = True) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, limits in hashed_words(batch["text"]):
-                ids, found, places, passages, around = [], [], [], [], []
+                ids, found, places, pairs, passages, around = [], [], [], [], [], []
                 for row, (start, stop) in enumerate(zip(limits[:-1].tolist(), limits[1:].tolist(), strict=True)):
                     runs = windows(hashes[start:stop], SEED_WORDS)
                     if not len(runs):
@@ -65,6 +68,8 @@ def seeds(documents: DataFrame, surroundings: bool = True) -> DataFrame:
                     ids.append(np.full(len(at), row + first))
                     found.append(runs[at])
                     places.append(at)
+                    following = np.append(runs[at[1:]], np.uint64(0))
+                    pairs.append(pa.array(mix(mix(runs[at]) + following).view(np.int64), mask=np.arange(len(at)) == len(at) - 1))
                     passages.append(_passage_hashes(runs, at))
                     if surroundings:
                         around += [words[max(0, a - WINDOW) : a].tobytes() + words[a + SEED_WORDS : a + SEED_WORDS + WINDOW].tobytes() for a in at.tolist()]
@@ -75,13 +80,14 @@ def seeds(documents: DataFrame, surroundings: bool = True) -> DataFrame:
                         batch["doc_id"].take(pa.array(np.concatenate(ids))).cast(pa.int64()),
                         pa.array(np.concatenate(found).view(np.int64)),
                         pa.array(np.concatenate(places).astype(np.int32)),
+                        pa.concat_arrays(pairs),
                         pa.concat_arrays(passages),
                         pa.array(around, pa.binary()),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "at", "passage", "words"])
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "at", "pair", "passage", "words"])
 
     texts = documents.filter("doc_id is not null").select("doc_id", "text")
-    return texts.mapInArrow(rows, "doc_id bigint, seed bigint, at int, passage bigint, words binary")
+    return texts.mapInArrow(rows, "doc_id bigint, seed bigint, at int, pair bigint, passage bigint, words binary")
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[int]]:
@@ -178,12 +184,29 @@ def aligned_regions(
     return found
 
 
+def _by_neighbors(rows: DataFrame) -> DataFrame:
+    """Seeds joined with the documents that are the first to have two neighboring seeds of their document.
+
+    `rows` are seeds with the `first` document that has each. Seeds that meet the same
+    document there are left out. The documents met have rows too, with themselves as `first`.
+    """
+    pairs = rows.filter("pair is not null").groupBy("pair").agg(F.min("doc_id").alias("met"), F.max("doc_id").alias("last"))
+    met = rows.select("doc_id", "pair").join(pairs.filter("met < last"), "pair").filter("met < doc_id").select("doc_id", "met").distinct()
+    places = rows.groupBy("seed", F.col("doc_id").alias("met")).agg(F.min("at").alias("met_at"))
+    others = rows.join(met, "doc_id").filter("met != first.doc_id").drop("first").join(places, ["seed", "met"])
+    first = F.struct(F.col("met").alias("doc_id"), F.col("met_at").alias("at")).alias("first")
+    others = checkpointed(others.select("seed", "doc_id", "at", "pair", "passage", "words", first))
+    own = others.select("seed", "first", "first.doc_id", "first.at").distinct()
+    return others.unionByName(rows.drop("first").join(own, ["seed", "doc_id", "at"]))
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """(doc_id, other_id, start, end, other_start, other_end, agreement): passages shared by two documents.
 
     Positions count words. `other_id` is the smallest id among the documents that have the
-    passage's seeds, or MIN_WORDS words in a row of it, so every copy but the first has a row, and the first one is named in
-    them. Null ids, null and short texts have no rows; repeated rows count once.
+    passage's seeds, two neighboring ones, or MIN_WORDS words in a row of it, so every copy but
+    the first has a row, and the first one is named in them. Null ids, null and short texts have
+    no rows; repeated rows count once.
     """
     found = seeds(documents)
     first = seeds(documents, surroundings=False).groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
@@ -194,7 +217,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "at")).alias("same"), F.max("doc_id").alias("last"), F.first("first").alias("first")
     )
     same = checkpointed(same.filter("same != first and same.doc_id < last").select("seed", "passage", F.col("same").alias("first")))
-    rows = rows.unionByName(rows.drop("first").join(same, ["seed", "passage"]))
+    rows = rows.unionByName(rows.drop("first").join(same, ["seed", "passage"])).unionByName(_by_neighbors(rows))
     firsts = rows.filter("doc_id = first.doc_id and at = first.at").select(
         "seed", "first", F.col("passage").alias("other_passage"), F.col("words").alias("other_words")
     )
