@@ -293,14 +293,14 @@ def test_line_break_at_the_end_makes_a_line_invalid(spark):
     assert [r["byte_offset"] for r in A.requests(raw).collect()] == [0]
 
 
-LINE = '10.0.0.1 - ann [01/Feb/2023:10:00:00 +0000] "GET /x HTTP/1.1" 200 5 "-" "-" 12'
+GOOD_LINE = '10.0.0.1 - ann [01/Feb/2023:10:00:00 +0000] "GET /x HTTP/1.1" 200 5 "-" "-" 12'
 RAW = "file_name string, byte_offset bigint, received_at timestamp_ntz, line string"
 
 
 def test_invalid_line_received_again_next_day_is_quarantined_once(spark, tmp_path):
     # Made-up deliveries: one good and one broken line, both received on two days.
     days = [dt.datetime(2023, 2, 1, 23), dt.datetime(2023, 2, 2, 1)]
-    raw = spark.createDataFrame([("f", i, day, line) for day in days for i, line in enumerate([LINE, "broken"])], RAW)
+    raw = spark.createDataFrame([("f", i, day, line) for day in days for i, line in enumerate([GOOD_LINE, "broken"])], RAW)
     for day in [*days, *days]:
         A.daily_log_batch(spark, raw, str(tmp_path), day.date())
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
@@ -309,7 +309,7 @@ def test_invalid_line_received_again_next_day_is_quarantined_once(spark, tmp_pat
 
 def test_one_large_day_is_written_as_several_files(spark, tmp_path):
     rows = spark.range(20_000).select(F.lit("f").alias("file_name"), F.col("id").alias("byte_offset"),
-                                      F.lit(dt.datetime(2023, 2, 1)).cast("timestamp_ntz").alias("received_at"), F.lit(LINE).alias("line"))
+                                      F.lit(dt.datetime(2023, 2, 1)).cast("timestamp_ntz").alias("received_at"), F.lit(GOOD_LINE).alias("line"))
     # Sizes at which these few rows are a large partition.
     small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
     for name, value in small.items():
