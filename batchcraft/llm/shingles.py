@@ -114,12 +114,12 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total + np.uint64(width))
 
 
-def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(texts: pa.Array, separators: np.ndarray = SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each block of rows: its first row, the words' hashes, and the words before each row."""
     content, bounds = text_buffers(texts)
     for first, last in row_blocks(bounds):
         part = content[bounds[first] : bounds[last]]
-        starts, ends, before = word_spans(part, bounds[first : last + 1] - bounds[first])
+        starts, ends, before = word_spans(part, bounds[first : last + 1] - bounds[first], separators)
         yield first, word_hashes(part, starts, ends), before
 
 
