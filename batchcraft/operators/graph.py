@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from batchcraft.session import shared_dir
 
 CHECKPOINT_EVERY = 5
+EDGES_PER_TASK = 1_000_000  # a graph of so few edges is quicker to contract in one task than to shuffle
 
 
 def _persist(df: DataFrame, round_no: int) -> DataFrame:
@@ -91,13 +92,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = _checkpoint(edges.filter(F.col("src") != F.col("dst")).select(*larger_first).distinct())
     state = _fingerprint(links)
     while state[0]:
-        both = links.union(links.select("dst", "src"))
+        # In a single partition, the joins and aggregations of a round need no shuffle.
+        gathered = (lambda df: df.coalesce(1)) if state[0] <= EDGES_PER_TASK else (lambda df: df)
+        both = gathered(links.union(links.select("dst", "src")))
         smallest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("low"))
         large = both.join(smallest, "src").filter(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
         large = large.filter(F.col("src") != F.col("dst")).distinct()
         smallest = large.groupBy("src").agg(F.min("dst").alias("low"))
         small = large.join(smallest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        links = _checkpoint(small.filter(F.col("src") != F.col("dst")).union(smallest).distinct())
+        links = _checkpoint(gathered(small.filter(F.col("src") != F.col("dst")).union(smallest)).distinct())
         previous, state = state, _fingerprint(links)
         if state == previous:
             break
