@@ -24,6 +24,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), "")
 
 
+def all_columns(df: DataFrame) -> list[Column]:
+    """The columns in their order, whatever characters their names have."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """`df` computed once and kept in the cluster's shared folder."""
     shared_dir(df.sparkSession)

@@ -6,10 +6,11 @@ order that all sets share. Two classes link when their Jaccard similarity is 0.7
 * Small sets are found by fixed-size subsets. Two linked sets of n shingles or fewer share
   0.75 n of them, so the two lowest shared ones are among the lowest n - ceil(0.75 n) + 2 of
   either. Every pair out of these is a key; linked small sets have one in common.
-* For large sets the inverted lists of their SAMPLE lowest shingles are scanned. Linked sets
-  share most of these; that they share fewer than asked for, and a link may be missed, has a
-  probability under one in a million. Lists of very common shingles are scanned only for sets that
-  mostly consist of such shingles; other sets share enough of the rest.
+* For large sets the inverted lists of their SAMPLE lowest shingles are scanned. Up to that size
+  this is the whole set, and no link can be missed. Of larger ones, linked sets share about three
+  quarters of the samples, and fewer than SHARED with a probability of 1e-19, less than that of
+  equal hashes. Lists of very common shingles are scanned only for sets with SHARED of them or
+  more; other sets must have some of the rest in common.
 
 The boundary between small and large is where the keys cost least, estimated from the
 numbers of sets by size and the measured length of the lists.
@@ -18,7 +19,8 @@ Every class is first compared with the most typical member of its lists, which j
 groups of copies at the cost of one comparison for each member; further rounds with other
 members follow while many of them link. What is left between components is compared in full:
 in short lists pair by pair, if the two share enough of their samples, and in long ones in cells
-of bounded size, where one matrix product counts the shared shingles of all members. A cell
+of bounded size, where one matrix product counts the shared shingles of all members. Long lists
+with the same typical member, as those of one text's copies, are compared as one. A cell
 returns only the links that hold its components together, so results grow with the members.
 """
 
@@ -31,21 +33,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchcraft.llm.corpus import checkpointed, lookup, read_corpus
+from batchcraft.llm.corpus import all_columns, checkpointed, lookup, read_corpus
 from batchcraft.llm.shingles import mix, shingle_sets
 from batchcraft.operators.graph import connected_components
 
 PERCENT = 75
 WIDTH = 5
-SAMPLE = 48
+SAMPLE = 128
+SHARED = 45  # shingles that the samples of large linked sets have in common at least
+FIRST_SAMPLE, FIRST_SHARED = 48, 7  # the same for a first look, which most sets without partners do not pass
 COMMON = 64  # sets in the list of a common shingle
-COMMON_LISTS = 12  # lists of common shingles that hold a set; linked sets share one but for a chance of 1e-6
+COMMON_LISTS = 32  # lists of common shingles that hold a set; sets that link by such shingles only share most of them
 MIN_SUCCESS = 0.3  # share of comparisons with pivots that must find links for another round
 CELL_SETS = 1200
 CELL_SHINGLES = 300_000
 FILTER_SLOTS = 1 << 23
 
 
+def _set_key(shingles: np.ndarray) -> np.uint64:
+    """A hash of a whole set."""
+    return mix((shingles * np.uint64(0x9E3779B97F4A7C15)).sum(keepdims=True) ^ mix(shingles).sum())[0]
+
+
 def sampled_sets(documents: DataFrame) -> DataFrame:
     """(doc_id, set_key, n, sample): each document's set by a hash of its content, its size, and its lowest shingles."""
 
@@ -53,7 +62,7 @@ def sampled_sets(documents: DataFrame) -> DataFrame:
         for batch in batches:
             keys, sizes, samples = [], [], []
             for shingles in shingle_sets(batch["text"], WIDTH):
-                keys.append(mix((shingles * np.uint64(0x9E3779B97F4A7C15)).sum(keepdims=True) ^ mix(shingles).sum())[0])
+                keys.append(_set_key(shingles))
                 sizes.append(len(shingles))
                 samples.append(shingles[:SAMPLE])
             offsets = np.cumsum([0, *map(len, samples)], dtype=np.int32)
@@ -97,13 +106,15 @@ def whole_sets(documents: DataFrame, classes: DataFrame) -> DataFrame:
             chosen = np.flatnonzero(wanted.value[slots >> 3] >> (slots & 7) & 1)
             for part in np.array_split(chosen, len(chosen) // 500 + 1):
                 own = batch.take(pa.array(part))
-                sets = [s.tobytes() for s in shingle_sets(own["text"], WIDTH)]
-                sizes = pa.array([len(s) // 8 for s in sets], pa.int64())
-                yield pa.RecordBatch.from_arrays([own["doc_id"].cast(pa.int64()), sizes, pa.array(sets, pa.binary())], ["doc_id", "n", "shingles"])
+                sets = list(shingle_sets(own["text"], WIDTH))
+                keys = pa.array(np.array([_set_key(s) for s in sets], np.uint64).view(np.int64))
+                yield pa.RecordBatch.from_arrays([own["doc_id"].cast(pa.int64()), keys, pa.array([s.tobytes() for s in sets], pa.binary())], names)
 
+    names = ["doc_id", "set_key", "shingles"]
     slotted = documents.filter("doc_id is not null").select("doc_id", "text", _slot(F.col("doc_id")).alias("slot"))
-    sets = slotted.mapInArrow(rows, "doc_id bigint, n bigint, shingles binary")
-    return sets.join(classes.select("cls", "doc_id", "n"), ["doc_id", "n"]).dropDuplicates(["cls"]).select("cls", "shingles")
+    sets = slotted.mapInArrow(rows, "doc_id bigint, set_key bigint, shingles binary")
+    # An id may have several texts.
+    return sets.join(classes.select("cls", "doc_id", "set_key"), ["doc_id", "set_key"]).dropDuplicates(["cls"]).select("cls", "shingles")
 
 
 def _shared_needed(n: Column) -> Column:
@@ -115,6 +126,23 @@ def _subset_prefix(n: int) -> int:
     return n - -(-n * PERCENT // 100) + 2
 
 
+def _least_shared(n: Column, sample: int, shared: int) -> Column:
+    """Shingles that the samples of a set of size n and of a linked one have in common.
+
+    The samples are whole sets if neither set is larger.
+    """
+    return F.when(n <= sample * PERCENT // 100, _shared_needed(n)).otherwise(shared)
+
+
+def sets_with_partners(classes: DataFrame) -> DataFrame:
+    """Without classes that have too few of their lowest shingles in common with others to link."""
+    entries = classes.select("set_key", "n", F.explode(F.slice("sample", 1, FIRST_SAMPLE)).alias("key"))
+    repeated = entries.groupBy("key").count().filter("count > 1").select("key")
+    counted = entries.join(repeated, "key", "left_semi").groupBy("set_key", "n").count()
+    partnered = counted.filter(F.col("count") >= _least_shared(F.col("n"), FIRST_SAMPLE, FIRST_SHARED))
+    return classes.join(partnered.select("set_key", "n"), ["set_key", "n"], "left_semi")
+
+
 def size_boundary(classes: DataFrame) -> int:
     """The largest size of a small set, such that subset keys and list entries cost least together.
 
@@ -159,12 +187,11 @@ def inverted_lists(classes: DataFrame, boundary: int) -> DataFrame:
         .withColumn("common", F.count_if(~F.col("subset") & F.col("long")).over(own))
         .withColumn("place", F.count_if(~F.col("subset") & F.col("long")).over(own.orderBy(F.col("key") < 0, "key")))
     )
-    # A set that has a partner shares about three quarters of its sample with it.
-    partner = F.col("shared") >= 0.4 * sample
-    mostly_common = F.col("common") > sample / 3
+    least = _least_shared(F.col("n"), SAMPLE, SHARED)
+    mostly_common = F.col("common") >= least
     listed = ~F.col("long") | (mostly_common & (F.col("place") <= COMMON_LISTS))
-    needed = F.when(mostly_common, sample / 6).otherwise(0.4 * sample - F.col("common"))
-    return counted.filter(F.col("subset") | (partner & listed)).select("key", "cls", "n", "long", "shared", needed.alias("needed"))
+    needed = F.greatest(least - F.col("common"), F.lit(1))
+    return counted.filter(F.col("subset") | ((F.col("shared") >= least) & listed)).select("key", "cls", "n", "long", "shared", needed.alias("needed"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -219,9 +246,13 @@ def _spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 def _links_in_cells(members: DataFrame, cores: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) within long lists that have more than one component.
 
-    A list is dealt into blocks, and every two blocks meet in a cell, so no task holds a whole list.
+    Copies of one text are together in many lists. Lists with the same typical member form a family,
+    which has each set once. A family is dealt into blocks, and every two blocks meet in a cell, so no
+    task holds a whole family.
     """
-    mixed = members.join(cores.select("key"), "key", "left_semi")
+    typical = members.groupBy("key").agg(F.min(F.struct(-F.col("shared"), F.xxhash64("cls"), "cls")).alias("typical"))
+    families = typical.join(cores.select("key"), "key", "left_semi").select("key", F.col("typical.cls").alias("family"))
+    mixed = members.join(families, "key").select(F.col("family").alias("key"), "cls", "n").distinct()
     weight = F.greatest(F.count(F.lit(1)) / CELL_SETS, F.sum("n") / CELL_SHINGLES)
     blocks = mixed.groupBy("key").agg(F.ceil(weight).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("cls"), F.col("blocks")).cast("int")
@@ -314,21 +345,22 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     other row has. Repeated rows give repeated results; an empty table gives no rows.
     """
     sets = checkpointed(sampled_sets(documents))
-    grouped = sets.filter("n > 0").groupBy("set_key", "n").agg(F.min("doc_id").alias("doc_id"), F.first("sample").alias("sample"))
+    copies = sets.filter("n > 0").groupBy("set_key", "n")
+    grouped = copies.agg(F.min("doc_id").alias("doc_id"), F.first("sample").alias("sample")).filter("doc_id is not null")
     # Numbered before they are stored, so that the numbers stay.
-    classes = checkpointed(grouped.withColumn("cls", F.monotonically_increasing_id()))
+    classes = checkpointed(sets_with_partners(grouped).withColumn("cls", F.monotonically_increasing_id()))
     boundary = size_boundary(classes)
-    lists = checkpointed(inverted_lists(classes.filter("doc_id is not null"), boundary))
+    lists = checkpointed(inverted_lists(classes, boundary))
     listed = classes.join(lists.select("cls").distinct(), "cls", "left_semi")
     components = linked_components(lists, checkpointed(whole_sets(documents, listed)), boundary)
-    labelled = classes.select("cls", "set_key", "n", "doc_id").join(components.withColumnRenamed("node", "cls"), "cls", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "cls"))
-    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = labelled.join(smallest, "component").select("set_key", "n", "component_id")
+    linked = classes.select("cls", "set_key", "n", "doc_id").join(components.withColumnRenamed("node", "cls"), "cls")
+    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("linked_id"))
+    linked = linked.join(smallest, "component").select("set_key", "n", "linked_id")
+    named = copies.agg(F.min("doc_id").alias("first_id")).join(linked, ["set_key", "n"], "left")
     return (
         sets.select("doc_id", "set_key", "n")
         .join(named, ["set_key", "n"], "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("linked_id", "first_id", "doc_id").alias("component_id"))
     )
 
 
@@ -342,12 +374,12 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
         F.min(F.col("component_id") != F.col("doc_id")).alias("copy"), (F.count(F.lit(1)) > 1).alias("repeated")
     )
     marked = checkpointed(ids.filter("copy or repeated"))
-    kept = documents.join(lookup(marked.filter("copy")), "doc_id", "left_anti").select(*documents.columns)
+    kept = documents.join(lookup(marked.filter("copy")), "doc_id", "left_anti").select(*all_columns(documents))
     again = marked.filter("repeated and not copy")
     if again.isEmpty():
         return kept
-    once = kept.join(lookup(again), "doc_id", "left_semi").select(*documents.columns).dropDuplicates(["doc_id", "text"])
-    return kept.join(lookup(again), "doc_id", "left_anti").select(*documents.columns).unionByName(once)
+    once = kept.join(lookup(again), "doc_id", "left_semi").select(*all_columns(documents)).dropDuplicates(["doc_id", "text"])
+    return kept.join(lookup(again), "doc_id", "left_anti").select(*all_columns(documents)).unionByName(once)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
