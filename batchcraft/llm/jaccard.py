@@ -17,11 +17,12 @@ numbers of sets by size and the measured length of the lists.
 
 Every class is first compared with the most typical member of its lists, which joins most
 groups of copies at the cost of one comparison for each member; further rounds with other
-members follow while many of them link. What is left between components is compared in full:
-in short lists pair by pair, if the two share enough of their samples, and in long ones in cells
-of bounded size, where one matrix product counts the shared shingles of all members. Long lists
-with the same typical member, as those of one text's copies, are compared as one. A cell
-returns only the links that hold its components together, so results grow with the members.
+members follow while many of them link. What is left between components is compared in full,
+in cells of bounded size, where one matrix product counts the shared shingles of all members.
+Pairs from short lists that share enough of their samples share a cell with others that met the
+same texts, so a set is sent once for many pairs. Long lists with the same typical member, as
+those of one text's copies, are compared as one. A cell returns only the links that hold its
+components together, so results grow with the members.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ SHARED = 45  # shingles that the samples of large linked sets have in common at
 FIRST_SAMPLE, FIRST_SHARED = 48, 7  # the same for a first look, which most sets without partners do not pass
 COMMON = 64  # sets in the list of a common shingle
 COMMON_LISTS = 32  # lists of common shingles that hold a set; sets that link by such shingles only share most of them
-MIN_SUCCESS = 0.3  # share of comparisons with pivots that must find links for another round
+MIN_SUCCESS = 0.5  # share of comparisons with pivots that must find links for another round
 CELL_SETS = 1200
 CELL_SHINGLES = 300_000
 FILTER_SLOTS = 1 << 23
@@ -243,22 +244,45 @@ def _spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _links_in_cells(members: DataFrame, cores: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) within long lists that have more than one component.
+def _blocks() -> Column:
+    """Into how many blocks a group of classes is dealt, so that a cell of two blocks is of bounded size."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / CELL_SETS, F.sum("n") / CELL_SHINGLES)).cast("int")
+
+
+def _block(blocks: str = "blocks") -> Column:
+    return F.pmod(F.xxhash64("cls"), F.col(blocks)).cast("int")
+
+
+def _cells_of_long_lists(members: DataFrame, cores: DataFrame) -> DataFrame:
+    """(cell, cls): all classes of each long list meet, if it has more than one component.
 
     Copies of one text are together in many lists. Lists with the same typical member form a family,
-    which has each set once. A family is dealt into blocks, and every two blocks meet in a cell, so no
+    which has each class once. A family is dealt into blocks, and every two blocks meet in a cell, so no
     task holds a whole family.
     """
     typical = members.groupBy("key").agg(F.min(F.struct(-F.col("shared"), F.xxhash64("cls"), "cls")).alias("typical"))
     families = typical.join(cores.select("key"), "key", "left_semi").select("key", F.col("typical.cls").alias("family"))
-    mixed = members.join(families, "key").select(F.col("family").alias("key"), "cls", "n").distinct()
-    weight = F.greatest(F.count(F.lit(1)) / CELL_SETS, F.sum("n") / CELL_SHINGLES)
-    blocks = mixed.groupBy("key").agg(F.ceil(weight).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("cls"), F.col("blocks")).cast("int")
+    mixed = members.join(families, "key").select("family", "cls", "n").distinct()
+    dealt = mixed.join(mixed.groupBy("family").agg(_blocks().alias("blocks")), "family").withColumn("block", _block())
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("block")) | (F.col("blocks") == 1))
-    cells = mixed.join(blocks, "key").withColumn("block", block).select("key", "cls", "block", F.explode(others).alias("other"))
-    filled = cells.join(sets, "cls").select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "cls", "shingles")
+    met = dealt.select("family", "cls", "block", F.explode(others).alias("other"))
+    return met.select(F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "cls")
+
+
+def _cells_of_pairs(pairs: DataFrame, members: DataFrame, pivots: DataFrame) -> DataFrame:
+    """(cell, cls): both classes of each pair meet. Classes with the same pivot are dealt into the same blocks."""
+    homes = pivots.select(F.col("a").alias("cls"), F.col("b").alias("home"))
+    housed = members.select("cls", "n").distinct().join(homes, "cls", "left").withColumn("home", F.coalesce("home", "cls"))
+    sizes = housed.groupBy("home").agg(_blocks().alias("blocks"))
+    places = housed.join(sizes, "home").select("cls", F.xxhash64("home", _block()).alias("place"))
+    placed = pairs.join(places.select(F.col("cls").alias("a"), F.col("place").alias("x")), "a").join(
+        places.select(F.col("cls").alias("b"), F.col("place").alias("y")), "b"
+    )
+    return placed.select(F.xxhash64(F.least("x", "y"), F.greatest("x", "y")).alias("cell"), F.explode(F.array("a", "b")).alias("cls")).distinct()
+
+
+def _links_in_cells(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the classes of each cell."""
 
     def compare(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
@@ -267,17 +291,18 @@ def _links_in_cells(members: DataFrame, cores: DataFrame, sets: DataFrame) -> Da
         cls = cell["cls"].to_numpy()
         return pa.table({"a": cls[ends[:, 0]], "b": cls[ends[:, 1]]})
 
-    return filled.groupBy("key", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+    return cells.join(sets, "cls").select("cell", "cls", "shingles").groupBy("cell").applyInArrow(compare, "a bigint, b bigint")
 
 
 def linked_components(lists: DataFrame, sets: DataFrame, boundary: int) -> DataFrame:
     """(node, component) of the classes that link with others."""
-    links, rounds = None, 0
+    links, first, rounds = None, None, 0
     members = lists.withColumn("label", F.col("cls"))
     while True:
         tested = checkpointed(_pivot_pairs(members, rounds))
         found = checkpointed(verified(tested, sets))
         links = found if links is None else links.union(found)
+        first = first or tested
         components = checkpointed(_components(links))
         labels = components.select(F.col("node").alias("cls"), F.col("component").alias("label"))
         members = lists.join(labels, "cls", "left").withColumn("label", F.coalesce("label", "cls"))
@@ -286,9 +311,9 @@ def linked_components(lists: DataFrame, sets: DataFrame, boundary: int) -> DataF
             break
     members = checkpointed(members)
     cores = checkpointed(_list_cores(members))
-    pairs = verified(_pairs_between_components(members.filter("not long"), cores, boundary), sets)
-    cells = _links_in_cells(members.filter("long"), cores, sets)
-    return _components(links.union(checkpointed(pairs.union(cells))))
+    pairs = _pairs_between_components(members.filter("not long"), cores, boundary)
+    cells = _cells_of_pairs(pairs, members, first).union(_cells_of_long_lists(members.filter("long"), cores))
+    return _components(links.union(checkpointed(_links_in_cells(cells, sets))))
 
 
 def _components(links: DataFrame) -> DataFrame:
