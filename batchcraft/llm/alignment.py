@@ -17,6 +17,7 @@ import functools
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,20 +35,34 @@ from batchcraft.session import output_dir
 BLOCK_BYTES = 1 << 22
 A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PAIR = 1 << 32  # a pair of tokens is a * PAIR + b
+# How byte-level BPE splits text before it merges bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_SPACE = re.compile(r"\s{5000}")
 
 
 class Encoders(NamedTuple):
-    """Both tokenizers, and the bytes of each of their tokens by id."""
+    """Both tokenizers, and the bytes of each of their tokens by id.
+
+    `fast_a` gives the same tokens as `a` in a quarter of the time, but can't take very long runs of white space.
+    """
 
     a: object
+    fast_a: object
     b: object
     a_bytes: pa.Array
     b_bytes: pa.Array
 
     def encode(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
         """Token lists of a blank and the text, for both sides."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        return pa.array(a, pa.list_(pa.int64())), pa.array(self.b.encode(texts, num_threads=1), pa.list_(pa.int64()))
+        a = [self._tokens_a(" " + text) for text in texts]
+        offsets = np.cumsum([0, *map(len, a)], dtype=np.int32)
+        ids = np.concatenate([np.zeros(0, np.int64), *a])
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(self.b.encode(texts, num_threads=1), pa.list_(pa.int64()))
+
+    def _tokens_a(self, text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            return np.array(self.a.encode(text, add_special_tokens=False).ids, np.int64)
+        return self.fast_a.encode_to_numpy(text, disallowed_special=())
 
 
 def _byte_level_bytes(vocabulary: dict[str, int]) -> pa.Array:
@@ -74,6 +89,7 @@ def load_encoders(folder: str) -> Encoders:
     """The tokenizers of a folder that every worker can read; loaded once in each process."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker on each core
     import sentencepiece
+    import tiktoken
     from tokenizers import Tokenizer
 
     path = os.path.join(folder, A_FILE)
@@ -82,7 +98,10 @@ def load_encoders(folder: str) -> Encoders:
     b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, B_FILE))
     with open(path, encoding="utf-8") as file:
         vocabulary = json.load(file)["model"]["vocab"]
-    return Encoders(a, b, _byte_level_bytes(vocabulary), _piece_bytes(b))
+    a_bytes = _byte_level_bytes(vocabulary)
+    ranks = {content: i for i, content in enumerate(a_bytes.to_pylist())}  # ids are in the order of the merges
+    fast_a = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return Encoders(a, fast_a, b, a_bytes, _piece_bytes(b))
 
 
 def _row_bounds(lists: pa.Array) -> np.ndarray:
@@ -97,12 +116,13 @@ def _content(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), data])
 
 
-def _token_ends(lists: pa.Array, token_bytes: pa.Array, name: str) -> pa.Table:
-    """(doc, end, id): each token with its row and the bytes of the row up to its end."""
-    ids, docs = pc.list_flatten(lists), pc.list_parent_indices(lists)
+def _token_ends(lists: pa.Array, token_bytes: pa.Array, width: int, name: str) -> pa.Table:
+    """(at, id): each token, with its row times `width` and the bytes of the row up to its end as one key."""
+    ids, docs = pc.list_flatten(lists), pc.list_parent_indices(lists).cast(pa.int64())
     total = pc.cumulative_sum(pc.binary_length(token_bytes.take(ids)))
     before = np.concatenate([[0], total.to_numpy()])[_row_bounds(lists)[:-1]]
-    return pa.table({"doc": docs, "end": pc.subtract(total, pa.array(before).take(docs)), name: ids})
+    starts = pa.array(np.arange(len(lists)) * width - before)
+    return pa.table({"at": pc.add(total, starts.take(docs)), name: ids})
 
 
 def align(texts: pa.Array, encoders: Encoders) -> tuple[np.ndarray, pa.Table]:
@@ -118,17 +138,17 @@ def align(texts: pa.Array, encoders: Encoders) -> tuple[np.ndarray, pa.Table]:
     expected = pc.binary_join_element_wise(pa.scalar("", texts.type), texts, " ").cast(pa.large_binary())
     same = pc.and_(pc.equal(_content(a, encoders.a_bytes), expected), pc.equal(_content(b, encoders.b_bytes), expected))
     rows, a, b = rows[same.to_numpy(zero_copy_only=False)], a.filter(same), b.filter(same)
-    ends = _token_ends(a, encoders.a_bytes, "a").join(
-        _token_ends(b, encoders.b_bytes, "b"), ["doc", "end"], join_type="full outer", use_threads=False
+    width = (pc.max(pc.binary_length(expected)).as_py() or 0) + 1
+    ends = _token_ends(a, encoders.a_bytes, width, "a").join(
+        _token_ends(b, encoders.b_bytes, width, "b"), "at", join_type="full outer", use_threads=False
     )
-    # By document and end, as one number.
-    key = pc.add(pc.multiply(ends["doc"].cast(pa.int64()), (pc.max(ends["end"]).as_py() or 0) + 1), ends["end"])
-    ends = ends.take(pc.sort_indices(key)).combine_chunks()
+    ends = ends.take(pc.sort_indices(ends["at"])).combine_chunks()
+    doc, end = np.divmod(ends["at"].to_numpy(), width)
     closes = pc.and_(ends["a"].is_valid(), ends["b"].is_valid())
     # A stretch lies in the tokens that end there or next. A text's last end is one of both sides.
     filled = {side: pc.fill_null_backward(ends[side]) for side in ("a", "b")}
     starts = {f"ends_{side}": ends[side].is_valid() for side in ("a", "b")}
-    return rows, pa.table({"doc": ends["doc"].cast(pa.int64()), "end": ends["end"], **filled, "closes": closes, **starts})
+    return rows, pa.table({"doc": doc, "end": end, **filled, "closes": closes, **starts})
 
 
 class Groups(NamedTuple):

@@ -14,7 +14,7 @@ pytestmark = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names the
 
 TEXTS = [
     None, "", " ", "\n", "The quick brown fox.", "The quick brown fox.", "  two  blanks ", "Ünïcödé 漢字 😀 tests", "a\x00b\tc\r\n",
-    "<|endoftext|> and <s> </s> are text", "under▁score", "x" * 3000, "ﬁne ﬂour", "é vs é", "word " * 2000, "The fox, the FOX; the\n\nfoxes 12345",
+    "<|endoftext|> and <s> </s> are text", "under▁score", "x" * 3000, "a" + " \n" * 3000 + "b", "ﬁne ﬂour", "é vs é", "word " * 2000, "The fox, the FOX; the\n\nfoxes 12345",
 ]
 
 
