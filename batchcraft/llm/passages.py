@@ -20,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchcraft.llm.corpus import checkpointed, read_corpus
@@ -32,6 +33,7 @@ MIN_WORDS = 36
 MAX_GAP = 40  # words between two seeds of a chain
 GAP_COST = 0.2  # per word by which the gaps in the two texts differ, or that no seed covers
 MIN_AGREEMENT = 0.8
+FILTER_SLOTS = 1 << 26  # bits of the filter of shared seeds
 
 
 def _passage_hashes(runs: np.ndarray, at: np.ndarray) -> pa.Array:
@@ -44,13 +46,29 @@ def _passage_hashes(runs: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.array(total.view(np.int64), mask=~inside)
 
 
-def seeds(documents: DataFrame, surroundings: bool = True) -> DataFrame:
+def _slot(seed: Column) -> Column:
+    return F.pmod(seed, F.lit(FILTER_SLOTS))
+
+
+def _bit_filter(seeds_: DataFrame) -> np.ndarray:
+    """A bit for each hash value of the seeds: eight megabytes, whatever their number."""
+    slot = _slot(F.col("seed")) + 1
+    built = seeds_.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bits = np.zeros(FILTER_SLOTS // 8, np.uint8)
+    for row in built.toLocalIterator():
+        part = np.frombuffer(row.bits, np.uint8)
+        bits[(row.bucket - 1) * len(part) : row.bucket * len(part)] = part
+    return bits
+
+
+def seeds(documents: DataFrame, shared: Broadcast | None = None) -> DataFrame:
     """(doc_id, seed, at, pair, passage, words): sampled word runs with their position.
 
     `pair` is a hash of the run and the next sampled one, null for a text's last.
     `passage` is a hash of the MIN_WORDS words from the run's first on, null near a text's end.
     `words` are one-byte hashes of the WINDOW words before the run and after it, by which
-    matches are aligned. Without `surroundings` they stay empty, which takes less time.
+    matches are aligned. They are left empty unless a filter of `shared` seeds is given. That filter
+    also drops most seeds that no other text has, before they are shuffled.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,17 +82,24 @@ def seeds(documents: DataFrame, surroundings: bool = True) -> DataFrame:
                     width = min(WINDOW, len(runs))
                     lowest = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1) + np.arange(len(runs) - width + 1)
                     at = np.unique(lowest)
-                    words = (hashes[start:stop] >> np.uint64(56)).astype(np.uint8)
+                    following = np.append(runs[at[1:]], np.uint64(0))
+                    neighbors, last = mix(mix(runs[at]) + following).view(np.int64), np.arange(len(at)) == len(at) - 1
+                    if shared is not None:
+                        slots = (runs[at] % np.uint64(FILTER_SLOTS)).astype(np.int64)
+                        kept = (shared.value[slots >> 3] >> (slots & 7) & 1).astype(bool)
+                        if not kept.any():
+                            continue
+                        at, neighbors, last = at[kept], neighbors[kept], last[kept]
                     ids.append(np.full(len(at), row + first))
                     found.append(runs[at])
                     places.append(at)
-                    following = np.append(runs[at[1:]], np.uint64(0))
-                    pairs.append(pa.array(mix(mix(runs[at]) + following).view(np.int64), mask=np.arange(len(at)) == len(at) - 1))
+                    pairs.append(pa.array(neighbors, mask=last))
                     passages.append(_passage_hashes(runs, at))
-                    if surroundings:
-                        around += [words[max(0, a - WINDOW) : a].tobytes() + words[a + SEED_WORDS : a + SEED_WORDS + WINDOW].tobytes() for a in at.tolist()]
-                    else:
+                    if shared is None:
                         around += [b""] * len(at)
+                    else:
+                        words = (hashes[start:stop] >> np.uint64(56)).astype(np.uint8)
+                        around += [words[max(0, a - WINDOW) : a].tobytes() + words[a + SEED_WORDS : a + SEED_WORDS + WINDOW].tobytes() for a in at.tolist()]
                 if ids:
                     columns = [
                         batch["doc_id"].take(pa.array(np.concatenate(ids))).cast(pa.int64()),
@@ -208,9 +233,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     the first has a row, and the first one is named in them. Null ids, null and short texts have
     no rows; repeated rows count once.
     """
-    found = seeds(documents)
-    first = seeds(documents, surroundings=False).groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    shared = first.filter("first.doc_id < last").select("seed", "first")
+    first = seeds(documents).groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+    shared = checkpointed(first.filter("first.doc_id < last").select("seed", "first"))
+    found = seeds(documents, documents.sparkSession.sparkContext.broadcast(_bit_filter(shared)))
     rows = checkpointed(found.join(shared, "seed"))
     # Where the first text with the longer run is another one, the seed is joined with that one too.
     same = rows.filter("passage is not null").groupBy("seed", "passage").agg(
