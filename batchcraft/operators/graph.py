@@ -108,6 +108,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """(node, neighbors, triangles) of the undirected graph; repeated edges and loops are ignored.
+
+    Each edge points from its end with fewer neighbors to the other (ties by node). No node
+    then points to more than sqrt(2 * edges) others, so a hub's neighbors are never paired with
+    each other: a triangle is found once, from its corner with the fewest neighbors.
+    """
+    links = edges.filter(F.col("src") != F.col("dst")).select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    links = _checkpoint(links)
+    ends = links.select(F.col("a").alias("node")).union(links.select("b"))
+    degrees = _checkpoint(ends.groupBy("node").agg(F.count(F.lit(1)).alias("neighbors")))
+    place = F.struct("neighbors", "node")
+    placed = links.join(degrees.select(F.col("node").alias("a"), place.alias("pa")), "a").join(
+        degrees.select(F.col("node").alias("b"), place.alias("pb")), "b"
+    )
+    pointed = _checkpoint(placed.select(F.least("pa", "pb").alias("low"), F.greatest("pa", "pb").alias("high")))
+    second = pointed.select("low", F.col("high").alias("other"))
+    pairs = pointed.join(second, "low").filter(F.col("high") < F.col("other"))
+    closing = pointed.select(F.col("low").alias("high"), F.col("high").alias("other"))
+    corners = pairs.join(closing, ["high", "other"], "left_semi").select(F.explode(F.array("low.node", "high.node", "other.node")).alias("node"))
+    counts = corners.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    return degrees.join(counts, "node", "left").select("node", "neighbors", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
+
+
 def bfs_hops(edges: DataFrame, source: str) -> DataFrame:
     """(node, hops): fewest directed hops from `source` to every reachable node."""
     spark = edges.sparkSession

@@ -159,7 +159,7 @@ def monthly_visitors_approx(daily: DataFrame) -> DataFrame:
     )
 
 
-def _is_page(path: Column) -> Column:
+def is_page(path: Column) -> Column:
     return path.isNotNull() & ~path.startswith("/static/") & (path != "/favicon.ico")
 
 
@@ -175,7 +175,7 @@ def summarize_sessions(rows: DataFrame) -> DataFrame:
     return rows.groupBy("client_ip", "session_start").agg(
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("hits"),
-        F.count_if(_is_page(path)).alias("pages"),
+        F.count_if(is_page(path)).alias("pages"),
         F.count_distinct(path).alias("distinct_paths"),
         F.min("user_name").alias("user_name"),
     )
@@ -414,7 +414,7 @@ def client_behavior_outliers(reqs: DataFrame, min_hits: int = 20) -> DataFrame:
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct(hour_of(F.col("event_time"))).alias("active_hours"),
         F.avg(F.col("status").between(400, 599).cast("double")).alias("error_share"),
-        F.avg(_is_page(path).cast("double")).alias("page_share"),
+        F.avg(is_page(path).cast("double")).alias("page_share"),
         F.count_distinct(path).alias("paths"),
         F.avg(F.col("referer").isNull().cast("double")).alias("no_referer_share"),
         F.max(is_crawler_agent(F.col("agent")).cast("int")).alias("declared_crawler"),

@@ -19,6 +19,7 @@ from batchcraft.functions.weather import (
     parse_observation,
 )
 from batchcraft.operators.dedup import first_per_key
+from batchcraft.operators.spatial import nearest_neighbors
 from batchcraft.session import output_dir
 from batchcraft.sources.tables import read_table
 
@@ -302,6 +303,15 @@ def station_observation_gaps(raw: DataFrame, stations: DataFrame, min_days: int
     )
 
 
+def nearest_stations(stations: DataFrame, k: int = 5) -> DataFrame:
+    """(station_id, rank, neighbor_id, distance_km): each station's k nearest other stations.
+
+    Stations without a valid position are left out."""
+    return nearest_neighbors(stations, "station_id", "latitude", "longitude", k).select(
+        F.col("id").alias("station_id"), "rank", "neighbor_id", "distance_km"
+    )
+
+
 # Job functions of (spark, tables_dir).
 
 
@@ -355,3 +365,7 @@ def station_climate_clusters_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def station_observation_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_observation_gaps(_raw(spark, tables_dir), read_table(spark, tables_dir, "stations"))
+
+
+def nearest_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearest_stations(read_table(spark, tables_dir, "stations"))

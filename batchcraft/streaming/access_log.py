@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from batchcraft.functions.access_log import url_path
 from batchcraft.functions.timestamps import floor_to, ntz
 from batchcraft.operators.ranking import top_k_per_group
-from batchcraft.plans.access_log import REQUEST_COLUMNS, _PARSED, _is_page, distinct_lines, with_parsed
+from batchcraft.plans.access_log import REQUEST_COLUMNS, _PARSED, is_page, distinct_lines, with_parsed
 from batchcraft.operators.sessions import sessionize
 from batchcraft.sources.tables import SCHEMAS
 from batchcraft.streaming.state import BatchFolders, VersionedTable
@@ -326,7 +326,7 @@ class SessionsJob(LogStreamJob):
         summaries = pieces.groupBy("client_ip", "session_start").agg(
             F.max("event_time").alias("session_end"),
             F.count(F.lit(1)).alias("hits"),
-            F.count_if(_is_page(path)).alias("pages"),
+            F.count_if(is_page(path)).alias("pages"),
             F.collect_set(path).alias("paths"),
             F.min("user_name").alias("user_name"),
         )
