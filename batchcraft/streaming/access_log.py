@@ -16,8 +16,9 @@ a window ending at E can then only gain lines delayed by more than the lateness
 allowance when T >= E + allowance, so it is final. Finality follows arrival time, not
 event time, so a server with a wrong clock cannot push other lines out.
 
-A bounded run (a backfill, or the end of a replay) ends with `finish()`, which emits
-what is still open as final because no more input will come.
+A bounded run (a backfill, or the end of a replay) ends with `finish()`, which writes the
+results of what is still open. They are kept apart from the final ones and count only until
+the stream goes on: what was open then is emitted in its turn, once, when it is final.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from batchcraft.operators.ranking import top_k_per_group
 from batchcraft.plans.access_log import REQUEST_COLUMNS, _PARSED, is_page, distinct_lines, with_parsed
 from batchcraft.operators.sessions import sessionize
 from batchcraft.sources.tables import SCHEMAS
-from batchcraft.streaming.state import BatchFolders, VersionedTable
+from batchcraft.streaming.state import BatchFolders, VersionedTable, batch_ids
 
 SEEN_SCHEMA = "file_name string, byte_offset bigint, received_at timestamp_ntz, received_month date"
 
@@ -93,7 +94,14 @@ class LogStreamJob:
         raise NotImplementedError
 
     def finish(self) -> None:
-        """Called after a bounded run: emit what is still open."""
+        """Called after a bounded run: write the results of what is still open."""
+
+    def results(self, schema: str) -> DataFrame:
+        """Final results, and those that `finish()` wrote if no batch has followed."""
+        ended = self.out.read("open_at_end", schema)
+        batches = batch_ids(self.spark, self.out.path("progress"))
+        ended = ended.filter(F.col("batch") == (batches[-1] if batches else -1))
+        return self.out.read("emitted", schema).unionByName(ended).drop("batch")
 
     def run(self, stream: DataFrame, checkpoint: str | None = None, available_now: bool = True):
         query = (
@@ -203,7 +211,7 @@ class WindowJob(LogStreamJob):
             rows = rows.filter(F.col("window_start") > ntz(lo))
         if hi is not None:
             rows = rows.filter(F.col("window_start") <= ntz(hi))
-        self.out.write("emitted", self.emit(rows), batch_id)
+        self.out.write("open_at_end" if end_of_input else "emitted", self.emit(rows), batch_id)
 
     def _empty_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], f"{self.partial_schema}, window_start timestamp_ntz")
@@ -212,7 +220,7 @@ class WindowJob(LogStreamJob):
         progress = self.out.read("progress", self.progress_schema).agg(F.max("batch"), F.max("max_received")).first()
         if progress[0] is None:
             return
-        self._emit_between(progress[1], None, int(progress[0]) + 1, end_of_input=True)
+        self._emit_between(progress[1], None, int(progress[0]), end_of_input=True)
 
     def late_lines(self) -> int:
         return self.out.read("progress", self.progress_schema).agg(F.sum("late_lines")).first()[0] or 0
@@ -229,7 +237,7 @@ class HitsPerMinuteJob(WindowJob):
         )
 
     def result(self) -> DataFrame:
-        return self.out.read("emitted", self.result_schema).drop("batch")
+        return self.results(self.result_schema)
 
 
 class ErrorAlertsJob(HitsPerMinuteJob):
@@ -271,7 +279,7 @@ class TopPathsSlidingJob(WindowJob):
         return ranked.select("window_start", "rank", "path", "hits")
 
     def result(self) -> DataFrame:
-        return self.out.read("emitted", self.result_schema).drop("batch")
+        return self.results(self.result_schema)
 
 
 class SessionsJob(LogStreamJob):
@@ -357,11 +365,10 @@ class SessionsJob(LogStreamJob):
         last = self.open.latest_before(1 << 62)
         if last is None:
             return
-        self.out.write("emitted", self._shape(self.open.read_version(last)), last + 1)
-        self.open.write(self.spark.createDataFrame([], self.open_schema), last + 1)
+        self.out.write("open_at_end", self._shape(self.open.read_version(last)), last)
 
     def result(self) -> DataFrame:
-        return self.out.read("emitted", self.result_schema).drop("batch")
+        return self.results(self.result_schema)
 
 
 class UserActivityJob(LogStreamJob):

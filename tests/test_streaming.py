@@ -122,6 +122,25 @@ def test_sessions_stream(spark, log_files, tmp_path, batch_requests):
     assert same(job.result(), want)
 
 
+@pytest.mark.parametrize("cls", [S.HitsPerMinuteJob, S.SessionsJob])
+def test_nothing_is_emitted_twice_when_the_stream_goes_on_after_its_end(spark, log_files, tmp_path, batch_requests, cls):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    job = cls(spark, str(tmp_path / "job"))
+    emitted = []
+    for half in (0, 2):
+        land(log_files[half:half + 2], landing, half)
+        job.run(S.read_log_stream(spark, landing, files_per_batch=1)).awaitTermination()
+        job.finish()
+        emitted.append(job.out.read("emitted", cls.result_schema).drop("batch").collect())
+    assert set(emitted[0]) < set(emitted[1]) and len(emitted[1]) == len(set(emitted[1]))
+    if cls is S.SessionsJob:
+        assert same(job.result(), A.sessionize_visits(on_time(batch_requests, 60)))
+    else:
+        assert job.result().agg(F.sum("hits")).first()[0] == on_time(batch_requests, 10).count()
+        assert job.result().count() == job.result().select("window_start").distinct().count()
+
+
 def test_user_activity(spark, log_files, tmp_path, batch_requests):
     job = run_log_job(spark, S.UserActivityJob, log_files, tmp_path)
     users = batch_requests.filter(F.col("user_name").isNotNull())
