@@ -7,7 +7,8 @@ position) that differ by no more than the edits. Shared q-grams are counted in o
 bands of diagonals; only regions that reach the bound are aligned.
 
 Upper-case ASCII letters count as lower case and all white space as blanks. Long items are
-looked for in overlapping passages, so that a part of them suffices.
+looked for in overlapping passages, so that a part of them suffices. Items shorter than a
+q-gram must occur unchanged, as whole words.
 """
 
 from collections.abc import Callable, Iterator
@@ -44,6 +45,14 @@ def folded(text: str) -> np.ndarray:
     return _FOLD[np.minimum(points, 127)] + (points - np.minimum(points, 127))
 
 
+def run_hashes(points: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each run of `length` code points."""
+    hashes = np.zeros(max(0, len(points) - length + 1), np.uint64)
+    for i in range(length if len(hashes) else 0):
+        hashes += np.uint64(pow(_MULTIPLIER, i, 2**64)) * points[i : i + len(hashes)].astype(np.uint64)
+    return hashes
+
+
 def qgrams(points: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of Q code points, from sums over 4 and 8 and 4 more."""
     if len(points) < Q:
@@ -66,6 +75,7 @@ class Passages:
     passage: np.ndarray
     position: np.ndarray
     slots: np.ndarray
+    short: dict[int, dict[int, list[tuple[int, np.ndarray]]]]  # items without q-grams, by length and hash
     bounds: np.ndarray | None = None  # of q-grams that a match shares, by passage
 
     def __post_init__(self) -> None:
@@ -81,10 +91,13 @@ class Passages:
 
 
 def index_passages(items: list[tuple[int, str]]) -> Passages:
-    """Index items of at least Q characters; shorter ones have no q-gram and are never found."""
-    ids, points = [], []
+    """Index items by q-gram, and those of fewer than Q characters as a whole; empty ones are left out."""
+    ids, points, short = [], [], {}
     for item_id, text in items:
         whole = folded(text.strip())
+        if 0 < len(whole) < Q:
+            own_hash = int(run_hashes(whole, len(whole))[0])
+            short.setdefault(len(whole), {}).setdefault(own_hash, []).append((item_id, whole))
         step = PASSAGE_CHARS // 2
         for start in range(0, max(1, len(whole) - step), step) if len(whole) > PASSAGE_CHARS else (0,):
             part = whole[start : start + PASSAGE_CHARS] if len(whole) > PASSAGE_CHARS else whole
@@ -99,7 +112,7 @@ def index_passages(items: list[tuple[int, str]]) -> Passages:
     slots[values >> np.uint64(64 - _SLOT_BITS)] = True
     passage = np.repeat(np.arange(len(grams)), lengths)
     position = np.concatenate([np.arange(n) for n in lengths])
-    return Passages(ids, points, values[order], passage[order], position[order], slots)
+    return Passages(ids, points, values[order], passage[order], position[order], slots, short)
 
 
 def banded_distance(passage: np.ndarray, region: np.ndarray, low: int, high: int, limit: int) -> tuple[int, int, int]:
@@ -142,9 +155,27 @@ def _exact_place(points: np.ndarray, passage: np.ndarray, diagonals: np.ndarray)
     return start if start >= 0 and np.array_equal(points[start : start + len(passage)], passage) else None
 
 
+def _short_items(text: str, points: np.ndarray, index: Passages) -> list[tuple[int, int, int, int]]:
+    """Where items without q-grams stand in a text, not as a part of a longer word or number."""
+    found = []
+    for length, items in index.short.items():
+        hashes = run_hashes(points, length)
+        for start in np.flatnonzero(np.isin(hashes, np.array(list(items), np.uint64))).tolist():
+            end = start + length
+            joined = text[start - 1 : start + 1].isalnum() if start else False
+            if joined or (end < len(text) and text[end - 1 : end + 1].isalnum()):
+                continue
+            found += [(item_id, start, end, 0) for item_id, item in items[int(hashes[start])] if np.array_equal(points[start:end], item)]
+    return found
+
+
 def find_passages(text: str, index: Passages) -> list[tuple[int, int, int, int]]:
     """(item id, start, end, edits) of the items found in a text, the best region for each place."""
     points = folded(text)
+    return sorted(_long_items(points, index) + _short_items(text, points, index))
+
+
+def _long_items(points: np.ndarray, index: Passages) -> list[tuple[int, int, int, int]]:
     grams = qgrams(points)
     at = np.flatnonzero(index.slots[grams >> np.uint64(64 - _SLOT_BITS)])
     first = np.searchsorted(index.grams, grams[at], side="left")
@@ -182,7 +213,7 @@ def find_passages(text: str, index: Passages) -> list[tuple[int, int, int, int]]
     for cost, item, start, end in sorted(found):
         if not any(item == i and start < e and s < end for i, s, e, _ in kept):
             kept.append((item, start, end, cost))
-    return sorted(kept)
+    return kept
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -223,14 +254,22 @@ def contaminated_regions(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 
 def _is_clean(index: Broadcast) -> Callable[[str], Column]:
+    def leaks(text: str) -> bool:
+        whole = len(text.strip())
+        return any(end - start >= min(Q, whole) for _, start, end, _ in find_passages(text, index.value))
+
     def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: not find_passages(text or "", index.value)).astype(bool)
+        return texts.map(lambda text: not leaks(text or "")).astype(bool)
 
     return F.pandas_udf(clean, "boolean")
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item is found, with all their columns."""
+    """The documents in which no benchmark item is found, with all their columns.
+
+    An item of fewer than Q characters, such as a name, stands in many clean texts: it counts
+    only where it is the whole text. Null and empty texts are kept, and so are repeated rows.
+    """
     for items in _item_blocks(benchmark):
         index = documents.sparkSession.sparkContext.broadcast(index_passages(items))
 
