@@ -1,16 +1,20 @@
-"""License scans: passages of documents that hold a known license notice.
+"""License scans: passages of documents that hold a license notice or a part of a license.
 
-Overlapping windows of a text and the notices are reduced to MinHash values over runs
-of three words. Windows come in several widths, so that a notice always fits into a
-window of which it makes up three eighths at least. A window that holds the notice then
+License texts are cut into overlapping passages, so that any part of PASSAGE_WORDS +
+PASSAGE_STEP words holds a whole one. Overlapping windows of a document and the templates,
+notices and passages alike, are reduced to MinHash values over runs
+of three words. Windows come in several widths, so that a template always fits into a
+window of which it makes up three eighths at least. A window that holds the template then
 shares one of BANDS values with it with a probability of 1 - (5/8) ** BANDS, over 0.9999.
-A notice so retrieved counts as found if the window holds enough of its runs, which
+A template so retrieved counts as found if the window holds enough of its runs, which
 is checked exactly. Letter case and punctuation do not matter.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +59,11 @@ NOTICES = (
 RUN = 3
 BANDS = 20
 MIN_CONTAINMENT = 0.85
-_SLOT_MASK = np.uint32((1 << 12) - 1)
+PASSAGE_WORDS = 34
+PASSAGE_STEP = 17
+# What follows in a license's file is advice on how to apply it, with notices of other licenses.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_SLOT_MASK = np.uint32((1 << 18) - 1)
 _NO_RUN = np.uint64(0)
 
 _SCHEMA = "doc_id bigint, license string, start bigint, end bigint, containment double"
@@ -74,12 +82,27 @@ def _runs(text: str) -> np.ndarray:
     return np.unique(windows(word_hashes(content, starts, ends), RUN))
 
 
-class NoticeIndex:
-    """Notices by window width, with their MinHash values in each band."""
+def license_texts() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of the licenses that come with the library."""
+    files = sorted(resources.files("batchcraft.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name)
+    return [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files]
+
+
+def passages(text: str) -> list[str]:
+    """The overlapping passages of a license's terms."""
+    words = text.split(END_OF_TERMS)[0].split()
+    return [" ".join(words[at : at + PASSAGE_WORDS]) for at in range(0, max(1, len(words) - PASSAGE_STEP), PASSAGE_STEP)]
 
-    def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES):
-        self.names = [name for name, _ in notices]
-        self.runs = [_runs(text) for _, text in notices]
+
+class NoticeIndex:
+    """Notices, then passages of licenses, by window width, with their MinHash values in each band."""
+
+    def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES, texts: list[tuple[str, str]] | None = None):
+        parts = [(name, part) for name, text in (license_texts() if texts is None else texts) for part in passages(text)]
+        templates = [*notices, *parts]
+        self.notices = len(notices)
+        self.names = [name for name, _ in templates]
+        self.runs = [_runs(text) for _, text in templates]
         self.by_width: dict[int, list[int]] = {}
         for i, runs in enumerate(self.runs):
             width = 8
@@ -87,10 +110,13 @@ class NoticeIndex:
                 width *= 2
             self.by_width.setdefault(width, []).append(i)
         self.values = np.array([[_band_values(p, f).min() for f in _FACTORS] for p in self.runs])
+        self.holders: dict[tuple[int, int, int], list[int]] = defaultdict(list)  # templates by width, band and value
         self.slots = {w: np.zeros((BANDS, int(_SLOT_MASK) + 1), bool) for w in self.by_width}
         for width, own in self.by_width.items():
             for band in range(BANDS):
                 self.slots[width][band][self.values[own, band] & _SLOT_MASK] = True
+                for i in own:
+                    self.holders[width, band, int(self.values[i, band])].append(i)
 
     def retrieve(self, runs: np.ndarray) -> set[tuple[int, int, int]]:
         """(first run, width, notice) of windows that share a MinHash value with a notice."""
@@ -105,12 +131,28 @@ class NoticeIndex:
                     lowest = np.minimum(lowest[: -span // 2], lowest[span // 2 :])
                     span *= 2
                 step = width // 8
-                own, notices = lowest[::step], self.by_width[width]
+                own = lowest[::step]
                 for at in np.flatnonzero(self.slots[width][band][own & _SLOT_MASK]).tolist():
-                    found.update((2 * step * at, width, i) for i in notices if self.values[i, band] == own[at])
+                    found.update((2 * step * at, width, i) for i in self.holders.get((width, band, int(own[at])), ()))
         return found
 
 
+def _license_parts(found: list[tuple[int, str, int, int, float]]) -> list[tuple[int, str, int, int, float]]:
+    """Overlapping passages of one license joined, with their lowest containment. Licenses share
+    passages, so of overlapping parts the longest counts."""
+    joined: list[tuple[int, str, int, int, float]] = []
+    for row, name, start, end, share in sorted(found):
+        if joined and joined[-1][:2] == (row, name) and start <= joined[-1][3]:
+            _, _, first, last, lowest = joined.pop()
+            start, end, share = first, max(end, last), min(share, lowest)
+        joined.append((row, name, start, end, share))
+    kept: list[tuple[int, str, int, int, float]] = []
+    for row, name, start, end, share in sorted(joined, key=lambda part: (part[2] - part[3], part)):
+        if not any(row == r and start < e and s < end for r, _, s, e, _ in kept):
+            kept.append((row, name, start, end, share))
+    return kept
+
+
 def find_notices(content: np.ndarray, bounds: np.ndarray, index: NoticeIndex) -> list[tuple[int, str, int, int, float]]:
     """(row, license, start byte in the row, end byte, containment) for a block of rows."""
     starts, ends, before = word_spans(content, bounds, PUNCTUATION)
@@ -119,6 +161,7 @@ def find_notices(content: np.ndarray, bounds: np.ndarray, index: NoticeIndex) ->
         return []
     row_of = np.searchsorted(before, np.arange(len(starts)), side="right") - 1
     found: dict[tuple[int, str, int], tuple[int, float]] = {}
+    parts = []
     for first, width, notice in index.retrieve(runs):
         stop = min(first + width, len(runs))
         at = first + np.flatnonzero(np.isin(runs[first:stop], index.runs[notice]))
@@ -128,24 +171,32 @@ def find_notices(content: np.ndarray, bounds: np.ndarray, index: NoticeIndex) ->
             share = len(np.unique(runs[own])) / len(index.runs[notice])
             if share >= MIN_CONTAINMENT:
                 key = (row, index.names[notice], int(starts[own[0]] - bounds[row]))
-                found[key] = max(found.get(key, (0, 0.0)), (int(ends[own[-1] + RUN - 1] - bounds[row]), share))
-    # Where notices overlap, the fullest match counts.
-    kept: list[tuple[int, str, int, int, float]] = []
+                end = int(ends[own[-1] + RUN - 1] - bounds[row])
+                if notice < index.notices:
+                    found[key] = max(found.get(key, (0, 0.0)), (end, share))
+                else:
+                    parts.append((*key, end, share))
+    # Where notices overlap, the fullest match counts; those inside a part of a license belong to it.
+    kept = _license_parts(parts)
     for (row, name, start), (end, share) in sorted(found.items(), key=lambda x: (-x[1][1], x[0][2] - x[1][0], x[0])):
         if not any(row == r and start < e and s < end for r, _, s, e, _ in kept):
             kept.append((row, name, start, end, share))
     return sorted(kept)
 
 
-def license_notices(documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """(doc_id, license, start, end, containment) of each notice found in a whole text.
+def license_notices(
+    documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, texts: list[tuple[str, str]] | None = None
+) -> DataFrame:
+    """(doc_id, license, start, end, containment) of each notice or part of a license in a whole text.
 
-    Positions count code points. Texts without a notice, null and empty ones have no row;
+    `texts` holds (name, license text), by default those of the library. Positions count code points. Texts without a notice, null and empty ones have no row;
     repeated rows give repeated results.
     """
 
+    shared = documents.sparkSession.sparkContext.broadcast(NoticeIndex(notices, texts))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = NoticeIndex(notices)
+        index = shared.value
         for batch in batches:
             ids = batch["doc_id"].to_pylist()
             content, bounds = text_buffers(batch["text"])
