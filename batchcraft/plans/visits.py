@@ -9,6 +9,7 @@ from batchcraft.functions.access_log import is_crawler_agent, url_path
 from batchcraft.operators.sequences import with_previous, with_running_total
 from batchcraft.operators.sessions import epoch_micros
 from batchcraft.plans.access_log import is_page, load_requests, request_sessions, sessionize_visits
+from batchcraft.session import shared_dir
 
 LOGIN_PATH = "/users/login"
 LOGIN_FAILED, LOGIN_SUCCEEDED = 401, 302
@@ -71,15 +72,16 @@ def login_attack_patterns(reqs: DataFrame, gap_seconds: int = 1800) -> DataFrame
     """Runs of failed logins per client, and the successful login that ended them, if any.
 
     A run's failures follow each other by at most `gap_seconds`, without a successful login
-    between them. succeeded_at and user_name belong to the client's next login, if it succeeds
+    between them. The few logins are set aside first, so that the log is parsed once. succeeded_at and user_name belong to the client's next login, if it succeeds
     within the gap. Every login belongs to the run begun last before it, so runs are summed up
     without collecting a client's logins in one place.
     """
+    shared_dir(reqs.sparkSession)
     order = ["event_time", "file_name", "byte_offset"]
     logins = reqs.filter(
         (F.col("method") == "POST") & (url_path(F.col("target")) == LOGIN_PATH)
         & F.col("status").isin(LOGIN_FAILED, LOGIN_SUCCEEDED)
-    ).select("client_ip", *order, "user_name", (F.col("status") == LOGIN_FAILED).alias("failed"))
+    ).select("client_ip", *order, "user_name", (F.col("status") == LOGIN_FAILED).alias("failed")).checkpoint()
     rows = with_previous(logins, "client_ip", order, ["event_time", "failed"])
     pause = F.timestamp_diff("MICROSECOND", F.col("previous.event_time"), F.col("event_time"))
     after_failure = F.coalesce(F.col("previous.failed") & (pause <= gap_seconds * 1_000_000), F.lit(False))
