@@ -116,3 +116,12 @@ def test_phrases_with_repeats_and_long_ones(spark):
     df = spark.createDataFrame([(s,) for s in searches], "terms array<string>")
     assert found_phrases(phrases.phrase_search(df, posts)) == brute_phrases(searches, tokens)
     assert phrases.phrase_search(df.limit(0), posts).count() == 0
+
+
+def test_phrase_index_is_not_broadcast(spark):
+    searches = spark.createDataFrame([(["a", "b", "c"],), (["b", "c"],)], "terms array<string>")
+    posts = spark.createDataFrame([(1, "a b c a b"), (2, "b c b c")], "post_id bigint, body string")
+    found = phrases.phrase_search(searches, posts)
+    assert sorted(tuple(r) for r in found.collect()) == [("a b c", 1, 1), ("b c", 1, 1), ("b c", 2, 2)]
+    joins = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [line for line in joins if "BroadcastHashJoin" in line and "position#" in line]
