@@ -33,18 +33,18 @@ from batchcraft.functions.timestamps import floor_to, ntz
 from batchcraft.operators.ranking import top_k_per_group
 from batchcraft.plans.access_log import REQUEST_COLUMNS, _PARSED, is_page, distinct_lines, with_parsed
 from batchcraft.operators.sessions import sessionize
-from batchcraft.sources.tables import SCHEMAS
+from batchcraft.sources.tables import SCHEMAS, stream_table
 from batchcraft.streaming.state import BatchFolders, VersionedTable, batch_ids
 
 SEEN_SCHEMA = "file_name string, byte_offset bigint, received_at timestamp_ntz, received_month date"
 
 
-def read_log_stream(spark: SparkSession, folder: str, pattern: str = "access_log*.parquet", files_per_batch: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The access log as a stream of the parquet files landing in `folder`.
 
     A micro-batch takes all new files, or at most `files_per_batch` of them.
     """
-    stream = spark.readStream.schema(SCHEMAS["access_log"]).option("pathGlobFilter", pattern)
+    stream = spark.readStream.schema(SCHEMAS["access_log"]).option("pathGlobFilter", "access_log*.parquet")
     return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(folder)
 
 
@@ -415,12 +415,12 @@ class UserActivityJob(LogStreamJob):
         return current.drop("_last")
 
 
-# Job functions of (spark, tables_dir): the log file in `tables_dir` read as a stream
+# Job functions of (spark, tables_dir): the log table in `tables_dir` read as a stream
 # and run to the end of the available input.
 
 
 def run_bounded(job: LogStreamJob, spark: SparkSession, tables_dir: str) -> None:
-    job.run(read_log_stream(spark, tables_dir, pattern="access_log.parquet")).awaitTermination()
+    job.run(stream_table(spark, tables_dir, "access_log")).awaitTermination()
     job.finish()
 
 

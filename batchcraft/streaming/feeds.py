@@ -15,13 +15,13 @@ from batchcraft.functions.weather import counting_reading, field, int_field
 from batchcraft.plans.accounts import ACCOUNT_COLUMNS, merge_changes
 from batchcraft.plans.crawl import CRAWLDB_COLUMNS, fold_fetches, merge_states
 from batchcraft.session import output_dir
-from batchcraft.sources.tables import SCHEMAS, read_table
+from batchcraft.sources.tables import SCHEMAS, read_table, stream_table
 from batchcraft.streaming.state import BatchFolders, VersionedTable
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The parquet files of `table` landing in `folder`, as a stream."""
-    stream = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern or f"{table}*.parquet")
+    stream = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
     return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(folder)
 
 
@@ -123,24 +123,24 @@ class WeatherExtremesJob(FeedJob):
         return cur if cur is not None else self.spark.createDataFrame([], self.schema)
 
 
-# Job functions of (spark, tables_dir): each feed file in `tables_dir` read as a stream
+# Job functions of (spark, tables_dir): each feed table in `tables_dir` read as a stream
 # and run to the end of the available input.
 
 
 def account_updates_stream_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = AccountFeedJob(spark, output_dir(spark, "accounts_stream"), read_table(spark, tables_dir, "accounts"))
-    job.run(read_feed(spark, tables_dir, "account_updates", pattern="account_updates.parquet")).awaitTermination()
+    job.run(stream_table(spark, tables_dir, "account_updates")).awaitTermination()
     current = job.current()
     return current if current is not None else read_table(spark, tables_dir, "accounts")
 
 
 def crawl_fetch_stream_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = CrawlFeedJob(spark, output_dir(spark, "crawldb_stream"))
-    job.run(read_feed(spark, tables_dir, "crawl_fetches", pattern="crawl_fetches.parquet")).awaitTermination()
+    job.run(stream_table(spark, tables_dir, "crawl_fetches")).awaitTermination()
     return job.result()
 
 
 def weather_daily_extremes_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = WeatherExtremesJob(spark, output_dir(spark, "weather_extremes"))
-    job.run(read_feed(spark, tables_dir, "weather_records", pattern="weather_records.parquet")).awaitTermination()
+    job.run(stream_table(spark, tables_dir, "weather_records")).awaitTermination()
     return job.result()

@@ -198,3 +198,10 @@ def test_replayed_batches_change_nothing(spark, log_files, tmp_path, batch_reque
     for batch_id, path in enumerate(log_files[:2]):
         job.handle(spark.read.schema(S.SCHEMAS["access_log"]).parquet(path), batch_id)
     assert same(job.table(), batch_requests)
+
+
+@pytest.mark.parametrize("table, job", [("crawl_fetches", FD.crawl_fetch_stream_update_job), ("access_log", S.access_log_stream_ingest_job)])
+def test_table_of_several_files(spark, odd, tmp_path, table, job):
+    split_by_arrival(f"{odd}/{table}.parquet", str(tmp_path / f"{table}.parquet"), "part", 3, None)
+    got = job(spark, str(tmp_path))
+    assert got.count() > 0 and same(got, job(spark, odd))
