@@ -2,7 +2,7 @@
 
 import random
 
-from batchcraft.operators.graph import connected_components, follow_pointers
+from batchcraft.operators.graph import bfs_hops, connected_components, follow_pointers
 
 
 def walk(pointers, node):
@@ -38,3 +38,10 @@ def test_components_of_chain_loop_and_isolated_node(spark):
     edges = chain + [(500 + i, 500 + (i + 1) % 30) for i in range(30)] + [(900, 900)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
     assert found == dict.fromkeys(range(201), 0) | dict.fromkeys(range(500, 530), 500) | {900: 900}
+
+
+def test_distances_keep_their_number_of_partitions(spark):
+    chain = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(12)] + [("n05", "n01"), ("x", "n00")], "src string, dst string")
+    found = bfs_hops(chain, "n00")
+    assert {r["node"]: r["hops"] for r in found.collect()} == {f"n{i:02d}": i for i in range(13)}
+    assert found.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
