@@ -7,6 +7,8 @@ contains rows written twice.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,18 @@ def token_rows(posts: DataFrame) -> DataFrame:
     return posts.select("post_id", F.explode(post_tokens(F.col("body"))).alias("word"))
 
 
+def _counted(tokens: list[str] | None) -> list[tuple[str, int]]:
+    return list(Counter(tokens if tokens is not None else ()).items())
+
+
 def term_frequencies(posts: DataFrame) -> DataFrame:
-    """(post_id, word, tf): occurrences of each word in each post."""
-    return token_rows(posts).groupBy("post_id", "word").agg(F.count(F.lit(1)).alias("tf"))
+    """(post_id, word, tf): occurrences of each word in each post.
+
+    A post's words are counted within its row, so a task holds a batch of posts and never
+    the words of its whole partition."""
+    count = F.udf(_counted, "array<struct<word:string,tf:bigint>>", useArrow=True)
+    counted = posts.select("post_id", F.explode(count(post_tokens(F.col("body")))).alias("t"))
+    return counted.select("post_id", "t.word", "t.tf")
 
 
 def word_count(posts: DataFrame) -> DataFrame:

@@ -119,3 +119,11 @@ def test_near_duplicates_against_all_pairs(spark, sf001):
         assert v == pytest.approx(truth[k], rel=1e-12)
     assert {k for k, v in truth.items() if v >= 0.9} <= set(got)
     assert len(set(got) & set(truth)) >= 0.9 * len(truth)
+
+
+def test_words_are_counted_within_their_post(spark):
+    posts = spark.createDataFrame([(1, "<p>b a b</p>"), (2, "a"), (3, ""), (4, None)], "post_id bigint, body string")
+    counts = T.term_frequencies(posts)
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, "a", 1), (1, "b", 2), (2, "a", 1)]
+    # No aggregation that would hold the words of a whole partition.
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
