@@ -127,3 +127,16 @@ def test_words_are_counted_within_their_post(spark):
     assert sorted(tuple(r) for r in counts.collect()) == [(1, "a", 1), (1, "b", 2), (2, "a", 1)]
     # No aggregation that would hold the words of a whole partition.
     assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_flat_index_and_weights_of_repeated_words(spark):
+    posts = spark.createDataFrame([(1, "b a b"), (2, "a")], "post_id bigint, body string")
+    index = T.inverted_index_postings(posts)
+    assert sorted(tuple(r) for r in index.collect()) == [(1, "a", 1), (1, "b", 2), (2, "a", 1)]
+    weights = T.tf_idf(posts)
+    assert {(r["post_id"], r["word"]): (r["tf"], r["df"], r["tf_idf"]) for r in weights.collect()} == {
+        (1, "a"): (1, 2, 0.0), (1, "b"): (2, 1, pytest.approx(2 * math.log(2))), (2, "a"): (1, 2, 0.0)
+    }
+    # Neither groups by post and word.
+    for table in (index, weights):
+        assert "keys=[post_id" not in table._jdf.queryExecution().executedPlan().toString()
