@@ -146,23 +146,37 @@ def chains(matches: list[tuple[int, int]]) -> list[list[int]]:
     return found
 
 
-def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence of two short word sequences."""
-    row = np.zeros(len(b) + 1, np.int64)
-    for word in a:
-        row[1:] = np.maximum(row[1:], row[:-1] + (b == word))
-        row = np.maximum.accumulate(row)
-    return int(row[-1])
+def _agreeing(a: bytes, b: bytes) -> int:
+    """Length of the longest common subsequence of two short word sequences.
+
+    A row of the usual table is kept as the bits of one number: those that are 0 mark where it rises.
+    """
+    if a == b:
+        return len(a)
+    places: dict[int, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    row = every = (1 << len(a)) - 1
+    for word in b:
+        equal = row & places.get(word, 0)
+        row = (row + equal | row - equal) & every
+    return len(a) - row.bit_count()
+
+
+def _equal_start(a: bytes, b: bytes) -> int:
+    """Number of words before the first one that differs."""
+    n = min(len(a), len(b))
+    return n if a[:n] == b[:n] else next(i for i in range(n) if a[i] != b[i])
 
 
-def _words_between(seed: tuple[int, bytes], following: tuple[int, bytes]) -> np.ndarray:
+def _words_between(seed: tuple[int, bytes], following: tuple[int, bytes]) -> bytes:
     """Words from the end of one seed to the start of the next, from what both have around them."""
     (at, words), (next_at, next_words) = seed, following
     length = max(0, next_at - at - SEED_WORDS)
-    after = np.frombuffer(words, np.uint8)[min(WINDOW, at) :][:length]
-    before = np.frombuffer(next_words, np.uint8)[: min(WINDOW, next_at)]
+    after = words[min(WINDOW, at) :][:length]
+    before = next_words[: min(WINDOW, next_at)]
     missing = min(length - len(after), len(before))
-    return np.concatenate([after, before[len(before) - missing :]])
+    return after + before[len(before) - missing :]
 
 
 def aligned_regions(
@@ -190,13 +204,9 @@ def aligned_regions(
             (a, c), (b, d) = matches[chain[0]], matches[chain[-1]]
             start, end, other, other_end = a, b + SEED_WORDS, c, d + SEED_WORDS
             # Beyond the outer seeds, words are compared as long as they agree.
-            left = [np.frombuffer(side[order[chain[0]]][1], np.uint8)[: min(WINDOW, side[order[chain[0]]][0])][::-1] for side in (here, there)]
-            right = [np.frombuffer(side[order[chain[-1]]][1], np.uint8)[min(WINDOW, side[order[chain[-1]]][0]) :] for side in (here, there)]
-            reach = []
-            for x, y in (left, right):
-                n = min(len(x), len(y))
-                differ = np.flatnonzero(x[:n] != y[:n])
-                reach.append(int(differ[0]) if len(differ) else n)
+            left = [side[order[chain[0]]][1][: min(WINDOW, side[order[chain[0]]][0])][::-1] for side in (here, there)]
+            right = [side[order[chain[-1]]][1][min(WINDOW, side[order[chain[-1]]][0]) :] for side in (here, there)]
+            reach = [_equal_start(*left), _equal_start(*right)]
             reach[1] = max(reach[1], max(matches[i][0] + equal[order[i]] for i in chain) - end)
             start, other, end, other_end = start - reach[0], other - reach[0], end + reach[1], other_end + reach[1]
             agreement = min(1.0, (sum(reach) + SEED_WORDS + sum(agreed[first : stop - 1])) / max(end - start, other_end - other))
@@ -256,10 +266,16 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, other_id, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "other_id", "seeds")), strict=True):
-                sides = [[(s[side]["at"], s[side]["words"]) for s in own] for side in ("here", "there")]
-                rows += [(doc_id, other_id, *region) for region in aligned_regions(*sides, [s["equal"] for s in own])]
+            rows, stop = [], 0
+            # The seeds of all pairs are read by column, which is faster than one by one.
+            own = batch["seeds"].flatten()
+            here, there = (list(zip(*(own.field(side).field(f).to_pylist() for f in ("at", "words")), strict=True)) for side in ("here", "there"))
+            equal = own.field("equal").to_pylist()
+            sizes = batch["seeds"].value_lengths()
+            for doc_id, other_id, size in zip(*(c.to_pylist() for c in (batch["doc_id"], batch["other_id"], sizes)), strict=True):
+                start, stop = stop, stop + size
+                regions = aligned_regions(here[start:stop], there[start:stop], equal[start:stop])
+                rows += [(doc_id, other_id, *region) for region in regions]
             if rows:
                 types = [pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.float64()]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
