@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -258,10 +257,10 @@ def _is_clean(index: Broadcast) -> Callable[[str], Column]:
         whole = len(text.strip())
         return any(end - start >= min(Q, whole) for _, start, end, _ in find_passages(text, index.value))
 
-    def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: not leaks(text or "")).astype(bool)
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array([not leaks(text.as_py() or "") for text in texts], pa.bool_())
 
-    return F.pandas_udf(clean, "boolean")
+    return F.arrow_udf(clean, "boolean")
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def sampled_sets(documents: DataFrame) -> DataFrame:
             for shingles in shingle_sets(batch["text"], WIDTH):
                 keys.append(_set_key(shingles))
                 sizes.append(len(shingles))
-                samples.append(shingles[:SAMPLE])
+                samples.append(shingles[:SAMPLE].copy())  # a view would keep the whole set in memory
             offsets = np.cumsum([0, *map(len, samples)], dtype=np.int32)
             lowest = np.concatenate(samples or [np.zeros(0, np.uint64)]).view(np.int64)
             columns = [
@@ -231,13 +231,13 @@ def _spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         has = np.zeros((len(sets), width), np.float32)
         has[owner[low:high], column[low:high] - first] = 1
         shared += has @ has.T
-    linked = 100 * shared >= PERCENT * (sizes[:, None] + sizes[None, :] - shared)
     waiting, links = np.ones(len(sets), bool), []
     for root in range(len(sets)):
         if waiting[root]:
             waiting[root], reached = False, [root]
             for node in reached:
-                found = np.flatnonzero(linked[node] & waiting)
+                linked = 100 * shared[node] >= PERCENT * (sizes[node] + sizes - shared[node])
+                found = np.flatnonzero(linked & waiting)
                 waiting[found] = False
                 reached += found.tolist()
                 links += [(node, other) for other in found.tolist()]

@@ -2,7 +2,7 @@
 
 A word is a maximal run of characters other than blanks and the control characters
 tab to carriage return. Hashes have 64 bits; upper-case A-Z count as lower case.
-Texts are worked on in blocks of about a megabyte, so memory does not depend on how
+Texts are worked on in blocks of about a quarter of a megabyte, so memory does not depend on how
 many rows arrive at once; a longer text forms a block of its own.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 # Bytes that separate words: white space, or also ASCII punctuation.
 SPACE = np.zeros(256, dtype=bool)

@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard as zstd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,11 +200,11 @@ def score_toxicity(documents: DataFrame, classifier: CompressionClassifier | Non
     if classifier is None:
         return documents.select("doc_id", "text", F.lit(0.0).alias("score"))
 
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(classifier.scores(text or "" for text in texts))
+            yield pa.array(classifier.scores(text.as_py() or "" for text in texts))
 
-    return documents.select("doc_id", "text", F.pandas_udf(score, "double")("text").alias("score"))
+    return documents.select("doc_id", "text", F.arrow_udf(score, "double")("text").alias("score"))
 
 
 def without_toxic(documents: DataFrame, classifier: CompressionClassifier | None, threshold: float = THRESHOLD) -> DataFrame:
@@ -212,11 +212,11 @@ def without_toxic(documents: DataFrame, classifier: CompressionClassifier | None
     if classifier is None:
         return documents
 
-    def keep(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def keep(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(classifier.scores(text or "" for text in texts) < threshold)
+            yield pa.array(classifier.scores(text.as_py() or "" for text in texts) < threshold)
 
-    return documents.filter(F.pandas_udf(keep, "boolean")("text"))
+    return documents.filter(F.arrow_udf(keep, "boolean")("text"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
