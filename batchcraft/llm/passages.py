@@ -62,19 +62,18 @@ def _bit_filter(seeds_: DataFrame) -> np.ndarray:
 
 
 def seeds(documents: DataFrame, shared: Broadcast | None = None) -> DataFrame:
-    """(doc_id, seed, at, pair, passage, words): sampled word runs with their position.
+    """(doc_id, seed, at, pair, passage): sampled word runs with their position.
 
     `pair` is a hash of the run and the next sampled one, null for a text's last.
     `passage` is a hash of the MIN_WORDS words from the run's first on, null near a text's end.
-    `words` are one-byte hashes of the WINDOW words before the run and after it, by which
-    matches are aligned. They are left empty unless a filter of `shared` seeds is given. That filter
-    also drops most seeds that no other text has, before they are shuffled.
+    A filter of `shared` seeds drops most of those that no other text has, before they are shuffled.
+    Without one, each text has its distinct seeds where they come first, and no `pair` or `passage`.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, limits in hashed_words(batch["text"]):
-                ids, found, places, pairs, passages, around = [], [], [], [], [], []
+                ids, found, places, pairs, passages = [], [], [], [], []
                 for row, (start, stop) in enumerate(zip(limits[:-1].tolist(), limits[1:].tolist(), strict=True)):
                     runs = windows(hashes[start:stop], SEED_WORDS)
                     if not len(runs):
@@ -82,24 +81,26 @@ def seeds(documents: DataFrame, shared: Broadcast | None = None) -> DataFrame:
                     width = min(WINDOW, len(runs))
                     lowest = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1) + np.arange(len(runs) - width + 1)
                     at = np.unique(lowest)
+                    if shared is None:
+                        at = at[np.unique(runs[at], return_index=True)[1]]
+                        ids.append(np.full(len(at), row + first))
+                        found.append(runs[at])
+                        places.append(at)
+                        pairs.append(pa.nulls(len(at), pa.int64()))
+                        passages.append(pairs[-1])
+                        continue
                     following = np.append(runs[at[1:]], np.uint64(0))
                     neighbors, last = mix(mix(runs[at]) + following).view(np.int64), np.arange(len(at)) == len(at) - 1
-                    if shared is not None:
-                        slots = (runs[at] % np.uint64(FILTER_SLOTS)).astype(np.int64)
-                        kept = (shared.value[slots >> 3] >> (slots & 7) & 1).astype(bool)
-                        if not kept.any():
-                            continue
-                        at, neighbors, last = at[kept], neighbors[kept], last[kept]
+                    slots = (runs[at] % np.uint64(FILTER_SLOTS)).astype(np.int64)
+                    kept = (shared.value[slots >> 3] >> (slots & 7) & 1).astype(bool)
+                    if not kept.any():
+                        continue
+                    at, neighbors, last = at[kept], neighbors[kept], last[kept]
                     ids.append(np.full(len(at), row + first))
                     found.append(runs[at])
                     places.append(at)
                     pairs.append(pa.array(neighbors, mask=last))
                     passages.append(_passage_hashes(runs, at))
-                    if shared is None:
-                        around += [b""] * len(at)
-                    else:
-                        words = (hashes[start:stop] >> np.uint64(56)).astype(np.uint8)
-                        around += [words[max(0, a - WINDOW) : a].tobytes() + words[a + SEED_WORDS : a + SEED_WORDS + WINDOW].tobytes() for a in at.tolist()]
                 if ids:
                     columns = [
                         batch["doc_id"].take(pa.array(np.concatenate(ids))).cast(pa.int64()),
@@ -107,12 +108,29 @@ def seeds(documents: DataFrame, shared: Broadcast | None = None) -> DataFrame:
                         pa.array(np.concatenate(places).astype(np.int32)),
                         pa.concat_arrays(pairs),
                         pa.concat_arrays(passages),
-                        pa.array(around, pa.binary()),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "at", "pair", "passage", "words"])
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "at", "pair", "passage"])
 
     texts = documents.filter("doc_id is not null").select("doc_id", "text")
-    return texts.mapInArrow(rows, "doc_id bigint, seed bigint, at int, pair bigint, passage bigint, words binary")
+    return texts.mapInArrow(rows, "doc_id bigint, seed bigint, at int, pair bigint, passage bigint")
+
+
+def word_bytes(documents: DataFrame) -> DataFrame:
+    """(doc_id, texts): texts as one-byte hashes of their words, by which matches are aligned.
+
+    Repeated rows count once, so an id has several texts only if they differ.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, limits in hashed_words(batch["text"]):
+                codes = (hashes >> np.uint64(56)).astype(np.uint8).tobytes()
+                texts = [codes[start:stop] for start, stop in zip(limits[:-1].tolist(), limits[1:].tolist(), strict=True)]
+                ids = batch["doc_id"].slice(first, len(texts)).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.binary())], ["doc_id", "words"])
+
+    texts = documents.filter("doc_id is not null").select("doc_id", "text").mapInArrow(rows, "doc_id bigint, words binary")
+    return texts.groupBy("doc_id").agg(F.collect_set("words").alias("texts"))
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[int]]:
@@ -219,20 +237,68 @@ def aligned_regions(
     return found
 
 
+def _link(other: Column, at: Column, equal: Column) -> Column:
+    """The other document of a match, the seed's position there, and the number of words known to be equal."""
+    return F.struct(other.alias("doc_id"), at.alias("at"), equal.alias("equal"))
+
+
+def _by_first(rows: DataFrame) -> DataFrame:
+    """(doc_id, at, link): seeds linked with the first document that has them, and the first that has the longer run."""
+    longer = rows.filter("passage is not null").groupBy("seed", "passage").agg(F.min(F.struct("doc_id", "at")).alias("same"))
+    later = rows.filter("doc_id > first.doc_id").select("doc_id", "seed", "at", "passage", "first")
+    later = later.join(longer, ["seed", "passage"], "left")
+    seed = _link(F.col("first.doc_id"), F.col("first.at"), F.lit(SEED_WORDS))
+    run = _link(F.col("same.doc_id"), F.col("same.at"), F.lit(MIN_WORDS))
+    links = F.when(F.col("same").isNull(), F.array(seed)).when(F.expr("same = first"), F.array(run)).otherwise(F.array(seed, run))
+    return later.select("doc_id", "at", F.explode(links).alias("link")).filter("link.doc_id < doc_id")
+
+
 def _by_neighbors(rows: DataFrame) -> DataFrame:
-    """Seeds joined with the documents that are the first to have two neighboring seeds of their document.
+    """(doc_id, at, link): seeds linked with the documents that are the first to have two neighboring seeds of their document.
 
     `rows` are seeds with the `first` document that has each. Seeds that meet the same
-    document there are left out. The documents met have rows too, with themselves as `first`.
+    document there are left out.
     """
     pairs = rows.filter("pair is not null").groupBy("pair").agg(F.min("doc_id").alias("met"), F.max("doc_id").alias("last"))
     met = rows.select("doc_id", "pair").join(pairs.filter("met < last"), "pair").filter("met < doc_id").select("doc_id", "met").distinct()
-    places = rows.groupBy("seed", F.col("doc_id").alias("met")).agg(F.min("at").alias("met_at"))
-    others = rows.join(met, "doc_id").filter("met != first.doc_id").drop("first").join(places, ["seed", "met"])
-    first = F.struct(F.col("met").alias("doc_id"), F.col("met_at").alias("at")).alias("first")
-    others = checkpointed(others.select("seed", "doc_id", "at", "pair", "passage", "words", first))
-    own = others.select("seed", "first", "first.doc_id", "first.at").distinct()
-    return others.unionByName(rows.drop("first").join(own, ["seed", "doc_id", "at"]))
+    places = rows.groupBy("seed", F.col("doc_id").alias("met")).agg(F.min(F.struct("at", "passage")).alias("place"))
+    own = rows.select("doc_id", "seed", "at", "passage", F.col("first.doc_id").alias("first_id"))
+    others = own.join(met, "doc_id").filter("met > first_id").drop("first_id").join(places, ["seed", "met"])
+    equal = F.when(F.col("passage") == F.col("place.passage"), MIN_WORDS).otherwise(SEED_WORDS)
+    return others.select("doc_id", "at", _link(F.col("met"), F.col("place.at"), equal).alias("link"))
+
+
+def _with_cuts(seeds_: DataFrame, at: str, cut: str) -> DataFrame:
+    """Matched seeds with their words in one of the `texts`, and the WINDOW words before and after them."""
+
+    def with_cut(seed: Column, text: Column) -> Column:
+        before = F.least(seed[at], F.lit(WINDOW))
+        return seed.withField(cut, F.substring(text, seed[at] - before + 1, before + SEED_WORDS + WINDOW))
+
+    found = F.flatten(F.transform("texts", lambda text: F.transform("seeds", lambda seed: with_cut(seed, text))))
+    found = F.when(F.size("texts") > 1, F.array_distinct(found)).otherwise(found)
+    return seeds_.select("doc_id", "other_id", found.alias("seeds"))
+
+
+def _with_words(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The matched seeds of each pair with the words around them in both texts."""
+
+    def parts(seed: Column, at: str, cut: str) -> tuple[Column, Column]:
+        before = F.least(seed[at], F.lit(WINDOW))
+        around = F.concat(F.substring(seed[cut], F.lit(1), before), F.substring(seed[cut], before + SEED_WORDS + 1, F.lit(WINDOW)))
+        return F.substring(seed[cut], before + 1, F.lit(SEED_WORDS)), F.struct(seed[at].alias("at"), around.alias("words"))
+
+    def fits(seed: Column) -> Column:
+        return parts(seed, "at", "cut")[0] == parts(seed, "other_at", "other_cut")[0]
+
+    def sides(seed: Column) -> Column:
+        return F.struct(parts(seed, "at", "cut")[1].alias("here"), parts(seed, "other_at", "other_cut")[1].alias("there"), seed["equal"].alias("equal"))
+
+    texts = word_bytes(documents)
+    pairs = _with_cuts(pairs.join(texts, "doc_id"), "at", "cut")
+    pairs = _with_cuts(pairs.join(texts.withColumnRenamed("doc_id", "other_id"), "other_id"), "other_at", "other_cut")
+    # Of several texts with one id, those count that have the seed there.
+    return pairs.select("doc_id", "other_id", F.transform(F.filter("seeds", fits), sides).alias("seeds"))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -243,26 +309,16 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     the first has a row, and the first one is named in them. Null ids, null and short texts have
     no rows; repeated rows count once.
     """
-    first = seeds(documents).groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    shared = checkpointed(first.filter("first.doc_id < last").select("seed", "first"))
+    first = seeds(documents).groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("texts"))
+    shared = checkpointed(first.filter("texts > 1").select("seed", "first"))
     found = seeds(documents, documents.sparkSession.sparkContext.broadcast(_bit_filter(shared)))
     rows = checkpointed(found.join(shared, "seed"))
-    # Where the first text with the longer run is another one, the seed is joined with that one too.
-    same = rows.filter("passage is not null").groupBy("seed", "passage").agg(
-        F.min(F.struct("doc_id", "at")).alias("same"), F.max("doc_id").alias("last"), F.first("first").alias("first")
-    )
-    same = checkpointed(same.filter("same != first and same.doc_id < last").select("seed", "passage", F.col("same").alias("first")))
-    rows = rows.unionByName(rows.drop("first").join(same, ["seed", "passage"])).unionByName(_by_neighbors(rows))
-    firsts = rows.filter("doc_id = first.doc_id and at = first.at").select(
-        "seed", "first", F.col("passage").alias("other_passage"), F.col("words").alias("other_words")
-    )
-    matches = rows.filter("doc_id > first.doc_id").join(firsts.dropDuplicates(["seed", "first"]), ["seed", "first"])
-    here, there = F.struct("at", "words"), F.struct(F.col("first.at").alias("at"), F.col("other_words").alias("words"))
-    equal = F.when(F.col("passage") == F.col("other_passage"), MIN_WORDS).otherwise(SEED_WORDS).alias("equal")
-    # A group is bounded by one document's seeds.
-    pairs = matches.groupBy("doc_id", F.col("first.doc_id").alias("other_id")).agg(
-        F.collect_set(F.struct(here.alias("here"), there.alias("there"), equal)).alias("seeds")
-    )
+    # Documents are paired by positions alone. Words follow for the pairs that may share a passage.
+    matches = _by_first(rows).unionByName(_by_neighbors(rows))
+    matches = matches.select("doc_id", F.col("link.doc_id").alias("other_id"), "at", F.col("link.at").alias("other_at"), "link.equal")
+    # Grouping and the join with a document's words share one shuffle. A group is bounded by one document's seeds.
+    pairs = matches.repartition("doc_id").groupBy("doc_id", "other_id").agg(F.collect_set(F.struct("at", "other_at", "equal")).alias("seeds"))
+    enough = (F.size("seeds") > 1) | (F.col("seeds")[0]["equal"] == MIN_WORDS)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -283,8 +339,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     names = ["doc_id", "other_id", "start", "end", "other_start", "other_end", "agreement"]
     schema = "doc_id bigint, other_id bigint, start int, end int, other_start int, other_end int, agreement double"
-    enough = (F.size("seeds") > 1) | (F.col("seeds")[0]["equal"] == MIN_WORDS)
-    return pairs.filter(enough).mapInArrow(align, schema)
+    return _with_words(pairs.filter(enough), documents).mapInArrow(align, schema)
 
 
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
