@@ -327,6 +327,10 @@ class SessionsJob(LogStreamJob):
         ).drop("_sid")
 
     def process(self, parsed: DataFrame, batch_id: int) -> None:
+        # Sessions and progress read the lines several times: they are parsed once, into the few columns used here.
+        parsed = parsed.select(
+            "valid", "received_at", "client_ip", "event_time", "file_name", "byte_offset", "target", "user_name"
+        ).persist()
         delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))
         rows = parsed.filter(F.col("valid") & (delay <= _us(self.lateness)))
         pieces = sessionize(rows, "client_ip", "event_time", int(self.gap.total_seconds()), order=["file_name", "byte_offset"])
@@ -354,6 +358,7 @@ class SessionsJob(LogStreamJob):
         self.out.write("emitted", self._shape(merged.filter(closed)), batch_id)
         self.open.write(merged.filter(~closed), batch_id)
         merged.unpersist()
+        parsed.unpersist()
 
     def _shape(self, sessions: DataFrame) -> DataFrame:
         return sessions.select(

@@ -122,6 +122,20 @@ def test_sessions_stream(spark, log_files, tmp_path, batch_requests):
     assert same(job.result(), want)
 
 
+@pytest.mark.parametrize("cls", [S.SessionsJob])
+def test_a_micro_batch_is_parsed_once(spark, odd, tmp_path, cls):
+    parsed_lines = spark.sparkContext.accumulator(0)
+
+    def count(valid):
+        parsed_lines.add(1)
+        return valid
+
+    lines = A.distinct_lines(read_table(spark, odd, "access_log"))
+    counted = F.udf(count, "boolean").asNondeterministic()
+    cls(spark, str(tmp_path / "job")).process(S.parse_new(lines).withColumn("valid", counted("valid")), 0)
+    assert parsed_lines.value == lines.count()
+
+
 @pytest.mark.parametrize("cls", [S.HitsPerMinuteJob, S.SessionsJob])
 def test_nothing_is_emitted_twice_when_the_stream_goes_on_after_its_end(spark, log_files, tmp_path, batch_requests, cls):
     landing = str(tmp_path / "landing")
