bot_sessions: sum up requests by half hours before finding sessions

Symptom: bot_sessions moved far more data between tasks than it reads and parsed every log line twice.
Evidence: Each request was shuffled with its target and agent to give it the start of its session, and again without them to find that start; these two shuffles wrote 72 and 31 of 218 MB.
Fix: Only a pause of more than half an hour ends a session, so each client's half hours are summed up first. Sessions are then found from these few rows, without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1065 -> 440 s, shuffle 2.31 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 357 -> 302 MB; at 6 GB of input CPU 5703 -> 1962 s, shuffle 14.39 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1038 -> 423 s, shuffle 2.06 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -42,6 +42,15 @@ def from_epoch_micros(us: Column) -> Column:
     return F.timestamp_add("MICROSECOND", us, _epoch())
 
 
+def _sessionize_stretches(df: DataFrame, key: str, start: str, end: str, gap_us: int) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(start, end)
+    reached = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    new = reached.isNull() | (F.timestamp_diff("MICROSECOND", reached, F.col(start)) > gap_us)
+    rows = df.filter(F.col(key).isNotNull() & F.col(start).isNotNull()).withColumn("_new", new)
+    begun = F.max(F.when(F.col("_new"), F.col(start))).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn("session_start", begun).drop("_new")
+
+
 def sessionize(
     df: DataFrame,
     key: str,
@@ -50,6 +59,7 @@ def sessionize(
     order: Sequence[str] = (),
     carry: Sequence[str] = (),
     bucket_seconds: int = 3600,
+    until: str | None = None,
 ) -> DataFrame:
     """Add `session_start` (timestamp_ntz) to every row of `df`.
 
@@ -57,8 +67,14 @@ def sessionize(
     `gap_seconds`; rows exactly `gap_seconds` apart stay together. For every column c in
     `carry`, `prev_<c>` holds c of the previous row of the same session in the order
     (`ts`, *`order`), null for a session's first row.
+
+    Rows that sum up a stretch of a key's time name the column of its end in `until`; `carry`
+    does not apply to them. One task puts all rows of a key in order then, so sum up stretches
+    whose number follows the time covered, such as half hours, and not the traffic.
     """
     gap_us = gap_seconds * 1_000_000
+    if until is not None:
+        return _sessionize_stretches(df, key, ts, until, gap_us)
     bucket_us = bucket_seconds * 1_000_000
     t = "_t_us"
     rows = df.withColumn(t, epoch_micros(F.col(ts))).withColumn("_bucket", F.floor(F.col(t) / F.lit(bucket_us)))

@@ -163,10 +163,13 @@ def is_page(path: Column) -> Column:
     return path.isNotNull() & ~path.startswith("/static/") & (path != "/favicon.ico")
 
 
-def request_sessions(reqs: DataFrame, gap_seconds: int = 1800, carry=()) -> DataFrame:
-    """Request rows with `session_start`: a client's visit ends after a pause longer than the gap."""
+def request_sessions(reqs: DataFrame, gap_seconds: int = 1800, carry=(), until: str | None = None) -> DataFrame:
+    """Request rows with `session_start`: a client's visit ends after a pause longer than the gap.
+
+    Rows may also sum up a client's requests from event_time to the column `until` (see `sessionize`).
+    """
     return sessionize(
-        reqs, "client_ip", "event_time", gap_seconds, order=["file_name", "byte_offset"], carry=list(carry)
+        reqs, "client_ip", "event_time", gap_seconds, order=["file_name", "byte_offset"], carry=list(carry), until=until
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchcraft.functions.access_log import is_crawler_agent, url_path
@@ -48,20 +48,33 @@ def bot_sessions(reqs: DataFrame, min_pages: int = 5) -> DataFrame:
     A session is 'declared' if a request's agent names a crawler, and otherwise 'undeclared'
     if it has at least `min_pages` page views within one minute. Other sessions are left out.
     """
-    rows = request_sessions(reqs.select("client_ip", "event_time", "file_name", "byte_offset", "target", "agent"))
-    session = ["client_ip", "session_start"]
-    minutes = rows.groupBy(*session, F.floor(epoch_micros(F.col("event_time")) / 60_000_000).alias("minute")).agg(
+    minute = F.floor(epoch_micros(F.col("event_time")) / 60_000_000)
+    rows = reqs.select(
+        "client_ip",
+        "event_time",
+        F.floor(minute / 30).alias("half_hour"),
+        is_page(url_path(F.col("target"))).alias("page"),
+        is_crawler_agent(F.col("agent")).alias("declared"),
+    )
+    # Requests are summed up by half hours before sessions are found. Only a pause of more than
+    # half an hour ends a session, so no half hour of a client holds parts of two.
+    same_minute = Window.partitionBy("client_ip", "half_hour").orderBy(minute).rangeBetween(0, 0)
+    rows = rows.withColumn("pages_in_minute", F.count_if("page").over(same_minute))
+    half_hours = rows.groupBy("client_ip", "half_hour").agg(
+        F.min("event_time").alias("event_time"),
+        F.max("event_time").alias("last_time"),
         F.count(F.lit(1)).alias("hits"),
-        F.count_if(is_page(url_path(F.col("target")))).alias("pages"),
-        F.max(is_crawler_agent(F.col("agent"))).alias("declared"),
+        F.count_if("page").alias("pages"),
+        F.max("pages_in_minute").alias("busiest_minute"),
+        F.max("declared").alias("declared"),
     )
-    sessions = minutes.groupBy(*session).agg(
-        F.sum("hits").alias("hits"),
-        F.sum("pages").alias("pages"),
-        F.when(F.max("declared"), "declared").when(F.max("pages") >= min_pages, "undeclared").alias("kind"),
+    session = Window.partitionBy("client_ip", "session_start")
+    kind = F.when(F.max("declared").over(session), "declared").when(
+        F.max("busiest_minute").over(session) >= min_pages, "undeclared"
     )
-    return sessions.filter(F.col("kind").isNotNull()).groupBy(F.to_date("session_start").alias("day"), "kind").agg(
-        F.count(F.lit(1)).alias("sessions"),
+    rows = request_sessions(half_hours, until="last_time").withColumn("kind", kind).filter(F.col("kind").isNotNull())
+    return rows.groupBy(F.to_date("session_start").alias("day"), "kind").agg(
+        F.count_if(F.col("event_time") == F.col("session_start")).alias("sessions"),
         F.count_distinct("client_ip").alias("clients"),
         F.sum("hits").alias("hits"),
         F.sum("pages").alias("pages"),

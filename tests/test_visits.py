@@ -87,6 +87,32 @@ def test_bot_sessions_match_a_scan(reqs, by_client):
     assert got == {key: (n, len(clients), hits, pages) for key, (n, clients, hits, pages) in want.items()}
 
 
+REQUEST = "client_ip string, event_time timestamp_ntz, file_name string, byte_offset bigint, target string, agent string"
+
+
+def test_bot_sessions_of_odd_rows(spark):
+    # Made-up requests: pauses at the limit, a session past midnight, and rows without a client, time, target or agent.
+    t = lambda hour, minute, second=0, day=1: dt.datetime(2024, 5, day, hour, minute, second)
+    times = {
+        "10.0.0.1": [(t(23, 29, 59), "/a", "a Spider"), (t(23, 59, 59), "/a", None), (t(0, 29, 59, 2), None, None), (t(1, 0, 0, 2), "/a", None)],
+        "10.0.0.2": [(t(9, 59, 50 + i), "/a?x", "-") for i in range(5)] + [(t(10, 0), "/static/a", None)],
+        "10.0.0.3": [(t(9, 59, 57 + i), "/a", "-") for i in range(3)] + [(t(10, 0, i), "/a", "-") for i in range(3)],
+        None: [(t(5, 0, i), "/a", "bot") for i in range(6)],
+        "10.0.0.4": [(None, "/a", "bot")] * 6,
+    }
+    rows = [(client, at, "log", i, target, agent) for client, some in times.items() for i, (at, target, agent) in enumerate(some)]
+    got = lambda rows: {tuple(r) for r in V.bot_sessions(spark.createDataFrame(rows, REQUEST)).collect()}
+    day = dt.date(2024, 5, 1)
+    assert got(rows) == {(day, "declared", 1, 1, 3, 2), (day, "undeclared", 1, 1, 6, 5)}
+    assert got(rows[:4] * 2) == {(day, "declared", 1, 1, 6, 4)}
+    assert got([]) == set()
+
+
+def test_bot_sessions_parse_each_line_once(spark, sf001):
+    plan = V.bot_sessions(load_requests(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert sum("Generate" in step for step in plan.splitlines()) == 1 and "Join" not in plan
+
+
 def login_runs(by_client):
     out = {}
     for client, rows in by_client.items():
