@@ -168,6 +168,8 @@ class WindowJob(LogStreamJob):
         return valid
 
     def process(self, parsed: DataFrame, batch_id: int) -> None:
+        # Counts and progress both read the lines: they are parsed once, into the few columns used here.
+        parsed = parsed.select("valid", "received_at", "event_time", "status", "target").persist()
         delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))
         late = delay > _us(self.lateness)
         valid = parsed.filter("valid")
@@ -177,6 +179,7 @@ class WindowJob(LogStreamJob):
         stats = parsed.agg(
             F.max("received_at").alias("max_received"), F.count_if(F.col("valid") & late).alias("late_lines")
         ).first()
+        parsed.unpersist()
         self.out.write(
             "progress",
             self.spark.createDataFrame([(stats["max_received"], stats["late_lines"])], self.progress_schema),

@@ -122,7 +122,7 @@ def test_sessions_stream(spark, log_files, tmp_path, batch_requests):
     assert same(job.result(), want)
 
 
-@pytest.mark.parametrize("cls", [S.SessionsJob])
+@pytest.mark.parametrize("cls", [S.SessionsJob, S.TopPathsSlidingJob])
 def test_a_micro_batch_is_parsed_once(spark, odd, tmp_path, cls):
     parsed_lines = spark.sparkContext.accumulator(0)
 
