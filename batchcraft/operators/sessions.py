@@ -76,6 +76,8 @@ def sessionize(
     if until is not None:
         return _sessionize_stretches(df, key, ts, until, gap_us)
     bucket_us = bucket_seconds * 1_000_000
+    # The order of rows at the same time matters only for what is carried; without that, its columns need not be shuffled.
+    order = order if carry else ()
     t = "_t_us"
     rows = df.withColumn(t, epoch_micros(F.col(ts))).withColumn("_bucket", F.floor(F.col(t) / F.lit(bucket_us)))
 

@@ -331,12 +331,10 @@ class SessionsJob(LogStreamJob):
 
     def process(self, parsed: DataFrame, batch_id: int) -> None:
         # Sessions and progress read the lines several times: they are parsed once, into the few columns used here.
-        parsed = parsed.select(
-            "valid", "received_at", "client_ip", "event_time", "file_name", "byte_offset", "target", "user_name"
-        ).persist()
+        parsed = parsed.select("valid", "received_at", "client_ip", "event_time", "target", "user_name").persist()
         delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))
         rows = parsed.filter(F.col("valid") & (delay <= _us(self.lateness)))
-        pieces = sessionize(rows, "client_ip", "event_time", int(self.gap.total_seconds()), order=["file_name", "byte_offset"])
+        pieces = sessionize(rows, "client_ip", "event_time", int(self.gap.total_seconds()))
         path = url_path(F.col("target"))
         summaries = pieces.groupBy("client_ip", "session_start").agg(
             F.max("event_time").alias("session_end"),

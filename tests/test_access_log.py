@@ -174,6 +174,19 @@ def test_sessions_do_not_depend_on_bucket_width(reqs):
     assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
 
 
+def test_sessions_shuffle_only_what_they_need(spark, sf001):
+    from batchcraft.operators.sessions import sessionize
+
+    lines = read_table(spark, sf001, "access_log")
+
+    def sorted_by(carry):
+        rows = sessionize(lines, "file_name", "received_at", 1800, order=["byte_offset"], carry=carry).select("line", "session_start")
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        return [step for step in plan.splitlines() if "Sort [" in step and "byte_offset" in step]
+
+    assert sorted_by(["line"]) and not sorted_by([])
+
+
 def test_page_transitions_total(reqs, expected):
     sessions = brute_sessions(expected)
     n_moves = sum(len(s["rows"]) - 1 for s in sessions.values())
