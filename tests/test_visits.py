@@ -6,7 +6,8 @@ from collections import defaultdict
 import pytest
 
 from batchcraft.plans import visits as V
-from batchcraft.plans.access_log import load_requests, sessionize_visits
+from batchcraft.plans.access_log import load_requests, requests, sessionize_visits
+from batchcraft.sources.tables import SCHEMAS
 
 HALF_HOUR = dt.timedelta(minutes=30)
 
@@ -108,8 +109,9 @@ def test_bot_sessions_of_odd_rows(spark):
     assert got([]) == set()
 
 
-def test_bot_sessions_parse_each_line_once(spark, sf001):
-    plan = V.bot_sessions(load_requests(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+def test_bot_sessions_parse_each_line_once(spark):
+    lines = spark.createDataFrame([], SCHEMAS["access_log"])
+    plan = V.bot_sessions(requests(lines.repartition(2)))._jdf.queryExecution().executedPlan().toString()
     assert sum("Generate" in step for step in plan.splitlines()) == 1 and "Join" not in plan
 
 
